@@ -299,3 +299,158 @@ def detector_precision(ledger: Ledger, hits: DataFrame | None = None) -> DataFra
             .withColumn("precision",
                         F.when(F.col("flagged_accounts") > 0,
                                F.col("implicated") / F.col("flagged_accounts")).cast("double")))
+
+
+# ---- DuckDB statements of the same results, over the ledger definitions ----
+
+FAN_OUT_SQL = """
+SELECT source_account, date_trunc('day', timestamp) AS window_start,
+    count(DISTINCT dest_account) AS recipient_count, count(*) AS transfer_count
+FROM financial_transaction WHERE source_account <> dest_account
+GROUP BY ALL HAVING count(DISTINCT dest_account) >= 5
+"""
+
+FAN_IN_SQL = """
+SELECT dest_account, date_trunc('day', timestamp) AS window_start,
+    count(DISTINCT source_account) AS sender_count, count(*) AS transfer_count
+FROM financial_transaction WHERE source_account <> dest_account
+GROUP BY ALL HAVING count(DISTINCT source_account) >= 5
+"""
+
+GATHER_SCATTER_HUBS_SQL = """
+SELECT i.account_id, i.window_start, i.sender_count, o.recipient_count
+FROM (SELECT dest_account AS account_id, date_trunc('day', timestamp) AS window_start,
+             count(DISTINCT source_account) AS sender_count
+      FROM financial_transaction WHERE source_account <> dest_account GROUP BY ALL) i
+JOIN (SELECT source_account AS account_id, date_trunc('day', timestamp) AS window_start,
+             count(DISTINCT dest_account) AS recipient_count
+      FROM financial_transaction WHERE source_account <> dest_account GROUP BY ALL) o
+  USING (account_id, window_start)
+WHERE i.sender_count >= 3 AND o.recipient_count >= 3
+"""
+
+CYCLES_SQL = """
+SELECT t1.transaction_id AS first_id, t2.transaction_id AS second_id,
+    t3.transaction_id AS third_id, t1.source_account AS account_a,
+    t1.dest_account AS account_b, t2.dest_account AS account_c
+FROM financial_transaction t1
+JOIN financial_transaction t2 ON t2.source_account = t1.dest_account
+JOIN financial_transaction t3 ON t3.source_account = t2.dest_account
+                             AND t3.dest_account = t1.source_account
+WHERE t1.source_account <> t1.dest_account AND t2.source_account <> t2.dest_account
+  AND t2.dest_account <> t1.source_account
+  AND t1.timestamp < t2.timestamp AND t2.timestamp < t3.timestamp
+  AND t3.timestamp - t1.timestamp <= INTERVAL 24 HOUR
+"""
+
+STRUCTURING_SQL = """
+SELECT source_account, currency_sent, date_trunc('day', timestamp) AS window_start,
+    count(*) AS transfer_count, sum(amount_sent) AS total_sent
+FROM financial_transaction WHERE amount_sent < 10000
+GROUP BY ALL HAVING count(*) >= 3 AND sum(amount_sent) >= 10000
+"""
+
+DORMANCY_SQL = """
+SELECT * FROM (
+    SELECT t.transaction_id, t.source_account, t.timestamp,
+        (SELECT max(p.timestamp) FROM financial_transaction p
+          WHERE p.source_account = t.source_account AND p.timestamp < t.timestamp)
+            AS previous_timestamp,
+        (SELECT count(*) FROM financial_transaction b
+          WHERE b.source_account = t.source_account AND b.timestamp >= t.timestamp
+            AND b.timestamp <= t.timestamp + INTERVAL 24 HOUR) AS burst_count
+    FROM financial_transaction t)
+WHERE previous_timestamp IS NOT NULL
+  AND timestamp - previous_timestamp >= INTERVAL 30 DAY AND burst_count >= 3
+"""
+
+RAPID_MOVEMENT_SQL = """
+SELECT i.transaction_id AS in_transaction_id, o.transaction_id AS out_transaction_id,
+    i.dest_account AS account_id, i.currency_received AS currency,
+    i.amount_received AS amount_in, o.amount_sent AS amount_out
+FROM financial_transaction i
+JOIN financial_transaction o ON o.source_account = i.dest_account
+                            AND o.currency_sent = i.currency_received
+WHERE i.source_account <> i.dest_account AND o.source_account <> o.dest_account
+  AND o.timestamp > i.timestamp AND o.timestamp - i.timestamp <= INTERVAL 6 HOUR
+  AND o.amount_sent * 100 >= i.amount_received * 80 AND o.amount_sent <= i.amount_received
+"""
+
+ROUND_AMOUNTS_SQL = """
+SELECT transaction_id, source_account, amount_sent, currency_sent
+FROM financial_transaction WHERE amount_sent > 0 AND amount_sent % 1000 = 0
+"""
+
+SMURFING_SQL = """
+SELECT dest_account, currency_received, date_trunc('day', timestamp) AS window_start,
+    count(DISTINCT source_account) AS sender_count, count(*) AS transfer_count,
+    sum(amount_received) AS total_received
+FROM financial_transaction
+WHERE source_account <> dest_account AND amount_received < 10000
+GROUP BY ALL HAVING count(DISTINCT source_account) >= 3
+"""
+
+ODD_HOURS_SQL = """
+SELECT transaction_id, source_account, timestamp
+FROM financial_transaction WHERE hour(timestamp) >= 0 AND hour(timestamp) < 5
+"""
+
+UNUSUAL_EXCHANGE_RATES_SQL = """
+SELECT transaction_id, currency_sent, currency_received, rate_ppm, median_rate_ppm,
+    deviation_pct
+FROM ({fiu}) v
+WHERE median_rate_ppm > 0 AND abs(rate_ppm - median_rate_ppm) * 100 > 20 * median_rate_ppm
+"""
+
+DETECTOR_HITS_SQL = """
+SELECT detector, account_id, count(*) AS hits FROM (
+    SELECT 'fan_out' AS detector, source_account AS account_id FROM ({fan_out})
+    UNION ALL SELECT 'cycles', account_a FROM ({cycles})
+    UNION ALL SELECT 'cycles', account_b FROM ({cycles})
+    UNION ALL SELECT 'cycles', account_c FROM ({cycles})
+    UNION ALL SELECT 'structuring', source_account FROM ({structuring})
+    UNION ALL SELECT 'dormancy', source_account FROM ({dormancy})
+    UNION ALL SELECT 'unusual_exchange_rates', t.source_account
+        FROM ({unusual}) u JOIN financial_transaction t USING (transaction_id)
+    UNION ALL SELECT 'rapid_movement', account_id FROM ({rapid})
+    UNION ALL SELECT 'round_amounts', source_account FROM ({round_amounts})
+    UNION ALL SELECT 'smurfing', dest_account FROM ({smurfing})
+    UNION ALL SELECT 'odd_hours', source_account FROM ({odd_hours}))
+GROUP BY detector, account_id
+"""
+
+ACCOUNT_RISK_SCORES_SQL = """
+SELECT a.account_id, CAST(coalesce(s.score, 0) AS INTEGER) AS risk_score
+FROM bank_account a
+LEFT JOIN (
+    SELECT account_id, sum(least(hits, 5) * CASE detector
+        WHEN 'cycles' THEN 20 WHEN 'structuring' THEN 15 WHEN 'rapid_movement' THEN 15
+        WHEN 'smurfing' THEN 15 WHEN 'fan_out' THEN 10 WHEN 'dormancy' THEN 10
+        ELSE 5 END) AS score
+    FROM ({hits}) GROUP BY account_id) s USING (account_id)
+"""
+
+DETECTOR_PRECISION_SQL = """
+SELECT d.detector, count(h.account_id) AS flagged_accounts,
+    count(h.account_id) FILTER (WHERE h.account_id IN (
+        SELECT source_account FROM financial_transaction WHERE is_laundering
+        UNION SELECT dest_account FROM financial_transaction WHERE is_laundering))
+        AS implicated,
+    CASE WHEN count(h.account_id) > 0 THEN implicated / flagged_accounts END AS precision
+FROM (VALUES ('fan_out'), ('cycles'), ('structuring'), ('dormancy'),
+             ('unusual_exchange_rates'), ('rapid_movement'), ('round_amounts'), ('smurfing'),
+             ('odd_hours')) AS d(detector)
+LEFT JOIN (SELECT DISTINCT detector, account_id FROM ({hits})) h USING (detector)
+GROUP BY d.detector
+"""
+
+AML_DAILY_SCREENING_SQL = "SELECT detector, account_id, hits FROM ({hits})"
+
+
+def detector_hits_sql(fiu_sql: str) -> str:
+    """The DuckDB statement of ``detector_hits`` (used by the scores and precision)."""
+    unusual = UNUSUAL_EXCHANGE_RATES_SQL.format(fiu=fiu_sql)
+    return DETECTOR_HITS_SQL.format(
+        fan_out=FAN_OUT_SQL, cycles=CYCLES_SQL, structuring=STRUCTURING_SQL,
+        dormancy=DORMANCY_SQL, unusual=unusual, rapid=RAPID_MOVEMENT_SQL,
+        round_amounts=ROUND_AMOUNTS_SQL, smurfing=SMURFING_SQL, odd_hours=ODD_HOURS_SQL)

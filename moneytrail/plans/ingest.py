@@ -199,3 +199,64 @@ def load_summary(feed: DataFrame, classified: DataFrame, banks: DataFrame,
 
 LOAD_SUMMARY_COLUMNS = ["input_lines", "distinct_lines", "long_lines", "banks", "accounts",
                         "account_bank_pairs", "payment_forms", "transfers", "rejected"]
+
+
+# ---- DuckDB statements of the same results, over the ledger definitions ----
+
+INGEST_CSV_SQL = """
+SELECT feed_file, line_no,
+    CASE WHEN is_laundering IS NULL THEN 10 WHEN extra_field IS NOT NULL THEN 12 ELSE 11 END
+        AS field_count,
+    timestamp, source_bank, source_account, dest_bank, dest_account, amount_received,
+    currency_received, amount_sent, currency_sent, form_of_payment, is_laundering
+FROM feed_line
+"""
+
+INGEST_REJECTS_SQL = "SELECT feed_file, line_no, reject_reason FROM rejected_line"
+
+INGEST_NORMALIZE_SQL = """
+SELECT feed_file, line_no, timestamp, source_bank, source_account, dest_bank, dest_account,
+    amount_received, currency_received, amount_sent, currency_sent, form_of_payment,
+    is_laundering
+FROM accepted
+"""
+
+ASSIGN_TRANSACTION_IDS_SQL = "SELECT feed_file, line_no, transaction_id FROM accepted"
+
+DIM_BANKS_SQL = "SELECT bank_id FROM bank"
+
+DIM_ACCOUNTS_SQL = "SELECT account_id, type, bank_id, bank_count FROM bank_account"
+
+DIM_PAYMENT_FORMS_SQL = "SELECT DISTINCT form_of_payment FROM feed_long"
+
+DIM_ENRICH_SQL = "SELECT bank_id, name, country FROM bank"
+
+ACCOUNT_BANK_CONFLICTS_SQL = """
+SELECT account_id, list_sort(list(bank_id)) AS banks, min(bank_id) AS kept_bank
+FROM account_pair GROUP BY account_id HAVING count(*) >= 2
+"""
+
+FEED_QUALITY_REPORT_SQL = """
+SELECT c.feed_file, d.delivered_lines, count(*) AS distinct_lines,
+    count(*) FILTER (WHERE reject_reason IS NULL) AS accepted,
+    count(*) FILTER (WHERE reject_reason = 'short_row') AS short_row,
+    count(*) FILTER (WHERE reject_reason = 'bad_timestamp') AS bad_timestamp,
+    count(*) FILTER (WHERE reject_reason = 'bad_amount') AS bad_amount,
+    count(*) FILTER (WHERE reject_reason = 'bad_flag') AS bad_flag
+FROM feed_checked c
+JOIN (SELECT feed_file, count(*) AS delivered_lines FROM wire_transfer GROUP BY feed_file) d
+  USING (feed_file)
+GROUP BY c.feed_file, d.delivered_lines
+"""
+
+LOAD_SUMMARY_SQL = """
+SELECT (SELECT count(*) FROM wire_transfer) AS input_lines,
+    (SELECT count(*) FROM feed_line) AS distinct_lines,
+    (SELECT count(*) FROM feed_long) AS long_lines,
+    (SELECT count(*) FROM bank) AS banks,
+    (SELECT count(*) FROM bank_account) AS accounts,
+    (SELECT count(*) FROM account_pair) AS account_bank_pairs,
+    (SELECT count(DISTINCT form_of_payment) FROM feed_long) AS payment_forms,
+    (SELECT count(*) FROM accepted) AS transfers,
+    (SELECT count(*) FROM rejected_line) AS rejected
+"""

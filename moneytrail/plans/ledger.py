@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -207,3 +208,14 @@ def write_ledger(spark: SparkSession, ledger: Ledger, path: str, files: DataFram
     write_tables(ledger.tables(), path, name, replace_all=True)
     commit_batch(spark, path, name, files, replace_all=True)
     return name
+
+
+def ledger_sql() -> str:
+    """DuckDB definitions of the ledger tables over the raw inputs (see ledger.sql)."""
+    return (Path(__file__).with_name("ledger.sql")).read_text()
+
+
+def over_ledger(select_sql: str) -> str:
+    """A DuckDB query over the ledger: the ledger definitions, then ``select_sql``."""
+    body = "\n".join(line for line in ledger_sql().splitlines() if not line.startswith("--"))
+    return f"WITH {body}\n{select_sql}"

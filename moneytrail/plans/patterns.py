@@ -185,3 +185,52 @@ def label_link_agreement(transactions: DataFrame, links: DataFrame) -> DataFrame
     return counts.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("category"), F.col(c).alias("transactions"))
         for c in counts.columns])))
+
+
+# ---- DuckDB statements of the same results, over the ledger definitions ----
+
+PARSE_PATTERN_FILES_SQL = "SELECT * FROM attempt_row"
+
+LINK_PATTERNS_SQL = "SELECT transaction_id, pattern_id FROM transaction_pattern"
+
+LINK_PATTERN_ATTEMPTS_SQL = """
+SELECT t.transaction_id, t.is_laundering, min(l.pattern_id) AS pattern_id,
+    count(l.pattern_id) AS link_count
+FROM financial_transaction t LEFT JOIN transaction_pattern l USING (transaction_id)
+GROUP BY t.transaction_id, t.is_laundering
+"""
+
+PATTERN_ATTEMPT_SUMMARY_SQL = """
+SELECT r.pattern_file, r.attempt_no, any_value(r.pattern_name) AS pattern_name,
+    any_value(r.complete) AS complete, count(*) AS transfer_lines,
+    (SELECT count(DISTINCT a) FROM (
+        SELECT source_account AS a FROM attempt_row x
+        WHERE x.pattern_file = r.pattern_file AND x.attempt_no = r.attempt_no
+        UNION ALL
+        SELECT dest_account FROM attempt_row x
+        WHERE x.pattern_file = r.pattern_file AND x.attempt_no = r.attempt_no)) AS accounts,
+    min(r.timestamp) AS first_time, max(r.timestamp) AS last_time,
+    count(*) FILTER (WHERE EXISTS (
+        SELECT 1 FROM accepted t
+        WHERE t.timestamp = r.timestamp AND t.source_bank = r.source_bank
+          AND t.source_account = r.source_account AND t.dest_bank = r.dest_bank
+          AND t.dest_account = r.dest_account AND t.amount_received = r.amount_received
+          AND t.currency_received = r.currency_received AND t.amount_sent = r.amount_sent
+          AND t.currency_sent = r.currency_sent AND t.form_of_payment = r.form_of_payment))
+        AS matched_lines
+FROM attempt_row r
+GROUP BY r.pattern_file, r.attempt_no
+"""
+
+LABEL_LINK_AGREEMENT_SQL = """
+SELECT c.category, count(t.transaction_id) AS transactions
+FROM (VALUES ('flagged_linked'), ('flagged_unlinked'), ('unflagged_linked'),
+             ('unflagged_unlinked')) AS c(category)
+LEFT JOIN (
+    SELECT transaction_id,
+        CASE WHEN is_laundering THEN 'flagged_' ELSE 'unflagged_' END
+        || CASE WHEN transaction_id IN (SELECT transaction_id FROM transaction_pattern)
+                THEN 'linked' ELSE 'unlinked' END AS category
+    FROM financial_transaction) t USING (category)
+GROUP BY c.category
+"""

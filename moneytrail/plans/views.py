@@ -205,3 +205,122 @@ def fiu_exchange_view(ledger: Ledger) -> DataFrame:
             .select("transaction_id", "currency_sent", "currency_received", "amount_sent",
                     "amount_received", "rate_ppm", "median_rate_ppm",
                     dev.cast("double").alias("deviation_pct")))
+
+
+# ---- DuckDB statements of the same results, over the ledger definitions ----
+
+SOURCE_CUSTOMER_VIEW_SQL = """
+SELECT t.transaction_id, t.timestamp, t.source_account AS your_account,
+    a.type AS your_account_type, b.name AS your_bank,
+    CASE WHEN t.source_account = t.dest_account THEN 'Deposit' ELSE 'Transfer' END
+        AS type_of_transaction,
+    t.amount_sent, t.currency_sent, t.form_of_payment, t.dest_account AS sent_to,
+    CASE WHEN t.amount_received IS NOT NULL THEN 'Completed' ELSE 'Pending' END
+        AS transaction_status
+FROM financial_transaction t
+LEFT JOIN bank_account a ON a.account_id = t.source_account
+LEFT JOIN bank b ON b.bank_id = t.source_bank
+"""
+
+TELLER_VIEW_SQL = """
+SELECT t.transaction_id, t.timestamp, t.amount_sent, t.currency_sent, t.amount_received,
+    t.currency_received, t.source_account, s.name AS source_bank_name,
+    s.country AS source_bank_country, t.dest_account, d.name AS dest_bank_name,
+    d.country AS dest_bank_country,
+    CASE WHEN t.source_account = t.dest_account THEN 'Deposit' ELSE 'Transfer' END
+        AS type_of_transaction,
+    t.amount_sent - t.amount_received AS fees,
+    CASE WHEN t.currency_sent <> t.currency_received THEN 1 ELSE 0 END AS currency_switch
+FROM financial_transaction t
+LEFT JOIN bank s ON s.bank_id = t.source_bank
+LEFT JOIN bank d ON d.bank_id = t.dest_bank
+"""
+
+AUDITOR_VIEW_SQL = """
+SELECT t.transaction_id, t.timestamp, t.amount_sent, t.currency_sent, t.amount_received,
+    t.currency_received, s.name AS source_bank_name, s.country AS source_bank_country,
+    d.name AS dest_bank_name, d.country AS dest_bank_country, p.pattern_name,
+    CASE WHEN t.is_laundering THEN 'ILLICIT' ELSE 'LEGAL' END AS legal_status,
+    CASE WHEN t.currency_sent <> t.currency_received THEN 1 ELSE 0 END AS currency_switch
+FROM financial_transaction t
+LEFT JOIN bank s ON s.bank_id = t.source_bank
+LEFT JOIN bank d ON d.bank_id = t.dest_bank
+LEFT JOIN laundering_pattern p ON p.pattern_id = t.pattern_id
+"""
+
+CUSTOMER_RECENT_ACTIVITY_SQL = f"""
+SELECT transaction_id, timestamp, type_of_transaction, amount_sent, currency_sent, sent_to,
+    form_of_payment, your_account_type, your_bank, transaction_status
+FROM ({SOURCE_CUSTOMER_VIEW_SQL}) v
+WHERE your_account IN ('100000000', '10E3779B1')
+ORDER BY timestamp DESC, transaction_id ASC LIMIT 10
+"""
+
+TELLER_FX_FEES_SQL = f"""
+SELECT * FROM ({TELLER_VIEW_SQL}) v
+WHERE fees > 0 AND currency_switch = 1
+ORDER BY timestamp DESC, transaction_id ASC LIMIT 50
+"""
+
+AUDITOR_ILLICIT_FX_SQL = f"""
+SELECT * EXCLUDE (currency_switch) FROM ({AUDITOR_VIEW_SQL}) v
+WHERE legal_status = 'ILLICIT' AND currency_switch = 1
+ORDER BY timestamp DESC, transaction_id ASC LIMIT 50
+"""
+
+RISK_ANALYST_VIEW_SQL = """
+SELECT l.transaction_id, l.pattern_id, p.pattern_name,
+    CASE WHEN p.pattern_name IN ('CYCLE', 'GATHER-SCATTER', 'SCATTER-GATHER') THEN 3
+         WHEN p.pattern_name IN ('STACK', 'BIPARTITE') THEN 2 ELSE 1 END AS severity,
+    t.timestamp, t.source_account, t.dest_account, t.amount_sent, t.currency_sent
+FROM transaction_pattern l
+LEFT JOIN laundering_pattern p USING (pattern_id)
+JOIN financial_transaction t USING (transaction_id)
+"""
+
+COMPLIANCE_OFFICER_VIEW_SQL = """
+SELECT account_id, currency,
+    count(*) FILTER (WHERE sent) AS sent_count,
+    coalesce(sum(amount) FILTER (WHERE sent), 0) AS sent_volume,
+    count(*) FILTER (WHERE NOT sent) AS received_count,
+    coalesce(sum(amount) FILTER (WHERE NOT sent), 0) AS received_volume,
+    count(*) FILTER (WHERE illicit) AS illicit_count,
+    count(*) FILTER (WHERE illicit) > 0 AS laundering_flag
+FROM (
+    SELECT source_account AS account_id, currency_sent AS currency, true AS sent,
+        amount_sent AS amount, is_laundering AS illicit FROM financial_transaction
+    UNION ALL
+    SELECT dest_account, currency_received, false, amount_received, is_laundering
+    FROM financial_transaction)
+GROUP BY account_id, currency
+"""
+
+FIU_EXCHANGE_VIEW_SQL = """
+SELECT transaction_id, currency_sent, currency_received, amount_sent, amount_received,
+    rate_ppm, median_rate_ppm,
+    CASE WHEN median_rate_ppm <> 0
+         THEN 100.0 * (rate_ppm - median_rate_ppm) / median_rate_ppm END AS deviation_pct
+FROM (
+    SELECT r.*, m.median_rate_ppm FROM (
+        SELECT transaction_id, currency_sent, currency_received, amount_sent, amount_received,
+            CASE WHEN rc >= 0 THEN rc // sc ELSE -((-rc + sc - 1) // sc) END AS rate_ppm
+        FROM (SELECT *, CAST(amount_received * 100 AS HUGEINT) * 1000000 AS rc,
+                        CAST(amount_sent * 100 AS HUGEINT) AS sc
+              FROM financial_transaction
+              WHERE currency_sent <> currency_received AND amount_sent > 0)) r
+    JOIN (
+        SELECT currency_sent, currency_received, rate_ppm AS median_rate_ppm FROM (
+            SELECT currency_sent, currency_received, rate_ppm,
+                row_number() OVER (PARTITION BY currency_sent, currency_received
+                                   ORDER BY rate_ppm) AS rn,
+                count(*) OVER (PARTITION BY currency_sent, currency_received) AS n
+            FROM (SELECT currency_sent, currency_received,
+                      CASE WHEN rc >= 0 THEN rc // sc ELSE -((-rc + sc - 1) // sc) END
+                          AS rate_ppm
+                  FROM (SELECT *, CAST(amount_received * 100 AS HUGEINT) * 1000000 AS rc,
+                                  CAST(amount_sent * 100 AS HUGEINT) AS sc
+                        FROM financial_transaction
+                        WHERE currency_sent <> currency_received AND amount_sent > 0)))
+        WHERE rn = (n + 1) // 2) m
+    USING (currency_sent, currency_received))
+"""
