@@ -10,6 +10,7 @@ tables, the way a reporting job reads a loaded warehouse.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,12 @@ from pyspark.sql import functions as F
 from moneytrail.plans import detectors as D
 from moneytrail.plans import ingest as I
 from moneytrail.plans import ledger as L
+from moneytrail.plans import maintenance as M
+from moneytrail.plans import network as N
 from moneytrail.plans import patterns as PT
 from moneytrail.plans import reports as R
+from moneytrail.plans import screening as S
+from moneytrail.plans import sketches as K
 from moneytrail.plans import views as V
 from moneytrail.session import input_fingerprint, storage_path
 from moneytrail.sources.tables import input_paths, read_inputs
@@ -27,6 +32,11 @@ from moneytrail.sources.tables import input_paths, read_inputs
 # Default arguments of the customer-facing queries.
 DEPOSIT_ACCOUNTS = ["100000000", "10E3779B1", "740000000"]
 RECENT_ACCOUNTS = ["100000000", "10E3779B1"]
+# Default account and inclusive time range of the layout lookup.
+LOOKUP_ACCOUNT = "740000000"
+LOOKUP_RANGE = ("2022-09-01 00:00:00", "2022-09-07 23:59:00")
+# Feed files whose names sort before this form the first incremental batch.
+SECOND_BATCH_FROM = "trans_20220916"
 
 
 def ledger_path(spark: SparkSession, folder: str) -> str:
@@ -316,3 +326,108 @@ def account_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def detector_precision(spark: SparkSession, folder: str) -> DataFrame:
     return D.detector_precision(stored_ledger(spark, folder))
+
+
+# ---- graph -----------------------------------------------------------------
+
+def suspect_neighbourhood(spark: SparkSession, folder: str) -> DataFrame:
+    return N.suspect_neighbourhood(_tx(spark, folder))
+
+
+def laundering_networks(spark: SparkSession, folder: str) -> DataFrame:
+    return N.laundering_networks(_tx(spark, folder))
+
+
+def long_cycles(spark: SparkSession, folder: str) -> DataFrame:
+    return N.long_cycles(_tx(spark, folder))
+
+
+def risk_propagation(spark: SparkSession, folder: str) -> DataFrame:
+    return N.risk_propagation(stored_ledger(spark, folder))
+
+
+# ---- estimates -------------------------------------------------------------
+
+def approx_distinct_counterparties(spark: SparkSession, folder: str) -> DataFrame:
+    return K.approx_distinct_counterparties(_tx(spark, folder))
+
+
+def approx_rate_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return K.approx_rate_quantiles(stored_ledger(spark, folder))
+
+
+def heavy_hitter_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return K.heavy_hitter_accounts(_tx(spark, folder))
+
+
+# ---- screening and upkeep --------------------------------------------------
+
+def aml_daily_screening(spark: SparkSession, folder: str) -> DataFrame:
+    """Run all detectors; store the alert summary and risk scores beside the ledger."""
+    ledger = stored_ledger(spark, folder)
+    hits, _ = S.screen(spark, ledger, ledger_path(spark, folder) + "/screening")
+    return hits
+
+
+def alert_upsert(spark: SparkSession, folder: str, days_per_merge: int = 7) -> DataFrame:
+    """Merge windowed alerts day by day, in date order, into a standing alert table.
+
+    The merge keeps per key the earliest and latest day and adds day counts
+    and hits, so merging consecutive days together gives the same table as
+    merging them one at a time; days are merged ``days_per_merge`` at a time,
+    and the last day is merged once more to show a rerun changes nothing.
+    """
+    tx = _tx(spark, folder)
+    alerts = S.daily_alerts(tx).persist()
+    days = sorted(r["day"] for r in alerts.select("day").distinct().collect())
+    path = storage_path(spark, "alerts", uuid.uuid4().hex[:12])
+    for i in range(0, len(days), days_per_merge):
+        S.merge_alert_days(spark, path, alerts, days[i:i + days_per_merge])
+    if days:
+        S.merge_alert_days(spark, path, alerts, [days[-1]])
+    alerts.unpersist()
+    return S.read_alert_table(spark, path)
+
+
+def label_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    ledger = stored_ledger(spark, folder)
+    return M.label_patterns(ledger.financial_transaction, ledger.transaction_pattern, "flag")
+
+
+def dim_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the account dimension of later feed files into that of earlier ones."""
+    raw = read_inputs(spark, folder)
+    long = I.long_lines(I.classify(I.distinct_lines(raw.feed)))
+    early = long.where(F.col("feed_file") < SECOND_BATCH_FROM)
+    late = long.where(F.col("feed_file") >= SECOND_BATCH_FROM)
+    path = storage_path(spark, "bank_account", uuid.uuid4().hex[:12])
+    M.write_version(spark, path, I.dim_accounts(early, raw.account_master))
+    existing = M.read_current(spark, path, L.TABLE_SCHEMAS["bank_account"])
+    M.write_version(spark, path, M.dim_merge(existing, I.dim_accounts(late, raw.account_master)))
+    return M.read_current(spark, path, L.TABLE_SCHEMAS["bank_account"])
+
+
+def integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
+    raw = read_inputs(spark, folder)
+    return M.integrity_audit(stored_ledger(spark, folder), raw.bank_master, raw.account_master)
+
+
+def layout_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the lookup layout of the ledger (once) and fetch one account's range."""
+    path = ledger_path(spark, folder) + "/layout_account_day"
+    if not M.layout_exists(spark, path):
+        M.write_lookup_layout(_tx(spark, folder), path)
+    return M.lookup(spark, path, LOOKUP_ACCOUNT, *LOOKUP_RANGE)
+
+
+def load_ledger_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the feed in two batches of whole files into a new ledger, then read it."""
+    raw = read_inputs(spark, folder)
+    files = M.feed_files(raw.feed)
+    path = storage_path(spark, "ledger-incremental", uuid.uuid4().hex[:12])
+    first = [f for f in files if f < SECOND_BATCH_FROM]
+    second = [f for f in files if f >= SECOND_BATCH_FROM]
+    for batch in (first, second):
+        if batch:
+            M.append_files(spark, raw, batch, path)
+    return L.read_ledger(spark, path).financial_transaction

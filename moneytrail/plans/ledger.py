@@ -183,7 +183,8 @@ def committed_batches(spark: SparkSession, path: str) -> DataFrame:
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """One stored table, committed batches only, with its declared schema."""
-    schema = TABLE_SCHEMAS[name].add("load_batch", T.StringType())
+    schema = T.StructType(TABLE_SCHEMAS[name].fields
+                          + [T.StructField("load_batch", T.StringType())])
     tp = _table_path(path, name)
     if not path_exists(spark, tp):
         return spark.createDataFrame([], TABLE_SCHEMAS[name])
