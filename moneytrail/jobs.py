@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from moneytrail.plans import detectors as D
 from moneytrail.plans import ingest as I
+from moneytrail.plans import learning as ML
 from moneytrail.plans import ledger as L
 from moneytrail.plans import maintenance as M
 from moneytrail.plans import network as N
@@ -431,3 +432,21 @@ def load_ledger_incremental(spark: SparkSession, folder: str) -> DataFrame:
         if batch:
             M.append_files(spark, raw, batch, path)
     return L.read_ledger(spark, path).financial_transaction
+
+
+# ---- learned scores --------------------------------------------------------
+
+def illicit_transfer_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on transfers before October 2022, score later ones; model and scores stored."""
+    base = ledger_path(spark, folder) + "/learning"
+    scores = ML.illicit_transfer_classifier(stored_ledger(spark, folder),
+                                            base + "/illicit_transfer_model")
+    scores.write.mode("overwrite").parquet(base + "/illicit_transfer_scores")
+    return spark.read.parquet(base + "/illicit_transfer_scores")
+
+
+def attempt_pattern_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn attempt pattern types from odd attempts and predict the even ones."""
+    parsed = PT.parse_pattern_files(read_inputs(spark, folder).pattern_lines)
+    model = storage_path(spark, "models", "attempt_pattern", uuid.uuid4().hex[:12])
+    return ML.attempt_pattern_classifier(parsed, model)
