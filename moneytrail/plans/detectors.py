@@ -240,12 +240,11 @@ def detector_hits(ledger: Ledger) -> DataFrame:
     def by(df: DataFrame, name: str, col: str) -> DataFrame:
         return df.select(F.lit(name).alias("detector"), F.col(col).alias("account_id"))
 
-    cyc = cycles(tx)
+    cycle_members = cycles(tx).select(
+        F.explode(F.array("account_a", "account_b", "account_c")).alias("account_id"))
     attributed = [
         by(fan_out(tx), "fan_out", "source_account"),
-        by(cyc, "cycles", "account_a"),
-        by(cyc, "cycles", "account_b"),
-        by(cyc, "cycles", "account_c"),
+        by(cycle_members, "cycles", "account_id"),
         by(structuring(tx), "structuring", "source_account"),
         by(dormancy(tx), "dormancy", "source_account"),
         by(unusual_exchange_rates(ledger).join(
