@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from moneytrail.functions.parsing import strip_space
+
 # The laundering pattern catalogue: id and name, as the ledger stores them.
 PATTERN_CATALOGUE = [
     (11, "FAN-IN"),
@@ -53,7 +55,7 @@ def canonical_account_type(raw: Column) -> Column:
     The value is trimmed and compared without case; anything that is not
     one of the three types gives NULL.
     """
-    text = F.lower(F.regexp_replace(raw, r"^\s+|\s+$", ""))
+    text = F.lower(strip_space(raw))
     expr = None
     for t in ACCOUNT_TYPES:
         expr = (F.when(text == t.lower(), F.lit(t)) if expr is None

@@ -31,21 +31,29 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 REJECT_REASONS = ["short_row", "bad_timestamp", "bad_amount", "bad_flag"]
 
 
+# White space removed around fields (the characters of Java's \s class).
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_space(col: Column) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.trim(col, F.lit(WHITE_SPACE))
 
 
 def parse_minute(col: Column) -> Column:
-    """Parse ``yyyy/M/d H:m`` text into a zoneless timestamp; NULL if invalid."""
-    text = strip_space(col)
-    ok = text.rlike(TIME_PATTERN)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, TIME_PATTERN, i).cast("int")
+    """Parse ``yyyy/M/d H:m`` text into a zoneless timestamp; NULL if invalid.
 
-    parsed = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), F.lit(0))
-    return F.when(ok, parsed)
+    The text form is checked by a regular expression, the parts by range
+    checks and the day against the month's length, so the timestamp is only
+    built from valid parts; no session time zone is involved.
+    """
+    text = strip_space(col)
+    parts = F.split(text, "[/ :]")
+    y, m, d, h, mi = [F.get(parts, F.lit(i)).try_cast("int") for i in range(5)]
+    shaped = (text.rlike(TIME_PATTERN) & m.between(1, 12) & (d >= 1) & (h <= 23)
+              & (mi <= 59))
+    fits_month = d <= F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1))))
+    return F.when(shaped, F.when(fits_month, F.make_timestamp_ntz(y, m, d, h, mi, F.lit(0))))
 
 
 def parse_amount(col: Column) -> Column:
@@ -64,18 +72,24 @@ def parse_flag(col: Column) -> Column:
     return F.when(text.rlike(INTEGER_PATTERN), text.rlike("[1-9]"))
 
 
-def reject_reason(timestamp: Column, amount_received: Column, amount_sent: Column,
-                  label: Column) -> Column:
-    """The first rule a line breaks, or NULL for an accepted line."""
+def reason_from_parsed(label: Column, ts: Column, received: Column, sent: Column,
+                       flag_ok: Column) -> Column:
+    """The first rule broken, from already parsed values (NULL when accepted)."""
     return (
         F.when(label.isNull(), F.lit("short_row"))
-        .when(parse_minute(timestamp).isNull(), F.lit("bad_timestamp"))
-        .when(parse_amount(amount_received).isNull() | parse_amount(amount_sent).isNull(),
-              F.lit("bad_amount"))
-        .when(~flag_is_integer(label), F.lit("bad_flag"))
+        .when(ts.isNull(), F.lit("bad_timestamp"))
+        .when(received.isNull() | sent.isNull(), F.lit("bad_amount"))
+        .when(~flag_ok, F.lit("bad_flag"))
     )
 
 
+def reject_reason(timestamp: Column, amount_received: Column, amount_sent: Column,
+                  label: Column) -> Column:
+    """The first rule a line breaks, or NULL for an accepted line."""
+    return reason_from_parsed(label, parse_minute(timestamp), parse_amount(amount_received),
+                              parse_amount(amount_sent), flag_is_integer(label))
+
+
 def field_count(label: Column, extra: Column) -> Column:
     """10 for a short line, 12 when an extra field is present, else 11."""
     return (F.when(label.isNull(), F.lit(10))

@@ -47,16 +47,24 @@ def ledger_path(spark: SparkSession, folder: str) -> str:
 
 
 def load(spark: SparkSession, folder: str, path: str) -> None:
-    """Build the ledger of ``folder`` and store it at ``path`` (overwrite)."""
+    """Build the ledger of ``folder`` and store it at ``path`` (overwrite).
+
+    The validated lines, the parsed attempts, the numbered transactions and
+    the links are each computed once and kept on the executors while the
+    tables are written, then released.
+    """
     raw = read_inputs(spark, folder)
     I.require_rows(raw.feed, "the transfer feed")
     staged = L.stage(raw)
     classified = staged.classified.persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = staged.parsed.persist(StorageLevel.MEMORY_AND_DISK)
     staged = L.Staged(classified=classified, long=I.long_lines(classified),
-                      accepted=I.normalize(classified), parsed=staged.parsed)
-    ledger = L.build_ledger(spark, raw, staged)
+                      accepted=I.normalize(classified), parsed=parsed)
+    kept = [classified, parsed]
+    ledger = L.build_ledger(spark, raw, staged, keep=kept)
     L.write_ledger(spark, ledger, path, classified.select("feed_file"))
-    classified.unpersist()
+    for df in kept:
+        df.unpersist()
 
 
 def stored_ledger(spark: SparkSession, folder: str) -> L.Ledger:

@@ -48,16 +48,21 @@ def ingest_csv(feed: DataFrame) -> DataFrame:
 
 
 def classify(lines: DataFrame) -> DataFrame:
-    """Add ``reject_reason`` and the typed values to distinct feed lines."""
-    return lines.select(
+    """Add ``reject_reason`` and the typed values to distinct feed lines.
+
+    Each field is parsed once; the reason is derived from the parsed values.
+    """
+    parsed = lines.select(
         "feed_file", "line_no", *FEED_FIELDS, "extra_field",
-        P.reject_reason(F.col("timestamp"), F.col("amount_received"), F.col("amount_sent"),
-                        F.col("is_laundering")).alias("reject_reason"),
         P.parse_minute(F.col("timestamp")).alias("_ts"),
         P.parse_amount(F.col("amount_received")).alias("_received"),
         P.parse_amount(F.col("amount_sent")).alias("_sent"),
+        P.flag_is_integer(F.col("is_laundering")).alias("_flag_ok"),
         P.parse_flag(F.col("is_laundering")).alias("_flag"),
     )
+    return parsed.withColumn("reject_reason", P.reason_from_parsed(
+        F.col("is_laundering"), F.col("_ts"), F.col("_received"), F.col("_sent"),
+        F.col("_flag_ok"))).drop("_flag_ok")
 
 
 def rejects(classified: DataFrame) -> DataFrame:

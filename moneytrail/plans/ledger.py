@@ -23,6 +23,7 @@ import uuid
 from dataclasses import dataclass
 from pathlib import Path
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -114,11 +115,21 @@ def stage(raw: RawInputs) -> Staged:
                   parsed=PT.parse_pattern_files(raw.pattern_lines))
 
 
-def build_transactions(accepted: DataFrame, parsed: DataFrame,
-                       start: int | F.Column = 1) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Numbered transactions with linked pattern ids, links and line sources."""
+def build_transactions(accepted: DataFrame, parsed: DataFrame, start: int | F.Column = 1,
+                       keep: list[DataFrame] | None = None
+                       ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Numbered transactions with linked pattern ids, links and line sources.
+
+    When a ``keep`` list is given, the numbered rows and the links are
+    persisted (memory, spilling to disk), since all three results read them,
+    and appended to ``keep`` for the caller to unpersist.
+    """
     numbered = I.assign_ids(accepted, start=start)
     links = PT.link_patterns(numbered, parsed)
+    if keep is not None:
+        numbered = numbered.persist(StorageLevel.MEMORY_AND_DISK)
+        links = PT.link_patterns(numbered, parsed).persist(StorageLevel.MEMORY_AND_DISK)
+        keep.extend([numbered, links])
     smallest = PT.smallest_links(links).select(
         "transaction_id", F.col("linked_pattern_id").alias("pattern_id"))
     tx = (numbered.join(smallest, "transaction_id", "left")
@@ -127,14 +138,15 @@ def build_transactions(accepted: DataFrame, parsed: DataFrame,
     return tx, links, source
 
 
-def build_ledger(spark: SparkSession, raw: RawInputs, staged: Staged | None = None) -> Ledger:
+def build_ledger(spark: SparkSession, raw: RawInputs, staged: Staged | None = None,
+                 keep: list[DataFrame] | None = None) -> Ledger:
     """The whole ledger from raw inputs, as lazy DataFrames.
 
     Callers that write every table should persist ``staged.classified``
     first, so the feed is deduplicated and validated once.
     """
     st = staged or stage(raw)
-    tx, links, source = build_transactions(st.accepted, st.parsed)
+    tx, links, source = build_transactions(st.accepted, st.parsed, keep=keep)
     return Ledger(
         bank=I.dim_enrich(I.dim_banks(st.long), raw.bank_master),
         bank_account=I.dim_accounts(st.long, raw.account_master),

@@ -41,13 +41,13 @@ PARSED_COLUMNS = ["pattern_file", "line_no", "attempt_no", "pattern_name", "patt
 
 def _unquote(field: Column) -> Column:
     """Remove the quotes around a quoted CSV field and undo doubled quotes."""
-    quoted = field.rlike('^".*"$') & (F.length(field) >= 2)
-    inner = F.regexp_replace(F.regexp_extract(field, '^"(.*)"$', 1), '""', '"')
-    return F.when(quoted, inner).otherwise(field)
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    inner = F.substring(field, F.lit(2), F.length(field) - 2)
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def _strip(col: Column) -> Column:
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return P.strip_space(col)
 
 
 def mark_blocks(pattern_lines: DataFrame, begin_marker: str = BEGIN_MARKER,
@@ -101,7 +101,8 @@ def split_fields(lines: DataFrame) -> DataFrame:
     parts = lines.withColumn("_fields", fields).where(F.size("_fields") >= 11)
     return parts.select(
         *[c for c in lines.columns if c != "line"],
-        *[_unquote(F.col("_fields")[i]).alias(name) for i, name in enumerate(FEED_FIELDS)])
+        *[_unquote(F.get(F.col("_fields"), F.lit(i))).alias(name)
+          for i, name in enumerate(FEED_FIELDS)])
 
 
 def parse_pattern_files(pattern_lines: DataFrame, begin_marker: str = BEGIN_MARKER,
@@ -110,16 +111,18 @@ def parse_pattern_files(pattern_lines: DataFrame, begin_marker: str = BEGIN_MARK
     marked = mark_blocks(pattern_lines, begin_marker, end_marker)
     heads = attempts(marked, begin_marker)
     rows = split_fields(block_lines(marked))
-    checked = rows.where(P.reject_reason(F.col("timestamp"), F.col("amount_received"),
-                                         F.col("amount_sent"), F.col("is_laundering")).isNull())
-    typed = checked.select(
+    parsed = rows.select(
         "pattern_file", "line_no", "block_line",
         P.parse_minute(F.col("timestamp")).alias("timestamp"),
         "source_bank", "source_account", "dest_bank", "dest_account",
         P.parse_amount(F.col("amount_received")).alias("amount_received"), "currency_received",
         P.parse_amount(F.col("amount_sent")).alias("amount_sent"), "currency_sent",
         "form_of_payment",
-        P.parse_flag(F.col("is_laundering")).alias("is_laundering"))
+        P.parse_flag(F.col("is_laundering")).alias("is_laundering"),
+        P.flag_is_integer(F.col("is_laundering")).alias("_flag_ok"))
+    typed = parsed.where(P.reason_from_parsed(
+        F.lit(""), F.col("timestamp"), F.col("amount_received"), F.col("amount_sent"),
+        F.col("_flag_ok")).isNull()).drop("_flag_ok")
     return typed.join(heads, ["pattern_file", "block_line"]).select(*PARSED_COLUMNS)
 
 
