@@ -126,6 +126,11 @@ def dim_enrich(spark: SparkSession, folder: str) -> DataFrame:
     return stored_ledger(spark, folder).bank
 
 
+def dim_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """The laundering-pattern catalogue, as stored in ``laundering_pattern``."""
+    return stored_ledger(spark, folder).laundering_pattern
+
+
 def account_bank_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return I.account_bank_conflicts(I.long_lines(_classified(spark, folder)))
 

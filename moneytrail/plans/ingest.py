@@ -236,6 +236,8 @@ DIM_PAYMENT_FORMS_SQL = "SELECT DISTINCT form_of_payment FROM feed_long"
 
 DIM_ENRICH_SQL = "SELECT bank_id, name, country FROM bank"
 
+DIM_PATTERNS_SQL = "SELECT pattern_id, pattern_name FROM laundering_pattern"
+
 ACCOUNT_BANK_CONFLICTS_SQL = """
 SELECT account_id, list_sort(list(bank_id)) AS banks, min(bank_id) AS kept_bank
 FROM account_pair GROUP BY account_id HAVING count(*) >= 2
