@@ -63,10 +63,20 @@ def load(spark: SparkSession, folder: str, path: str) -> None:
     kept = [classified, parsed]
     ledger = L.build_ledger(spark, raw, staged, keep=kept)
     L.write_ledger(spark, ledger, path, classified.select("feed_file"))
+    summary_of(raw.feed, classified).write.mode("overwrite").parquet(path + "/load_summary")
     for df in kept:
         df.unpersist()
 
 
+def summary_of(feed: DataFrame, classified: DataFrame) -> DataFrame:
+    """The one-row load summary of a feed and its validated lines."""
+    long = I.long_lines(classified)
+    accounts = (long.select(F.explode(F.array("source_account", "dest_account"))
+                            .alias("account_id")).distinct())
+    return I.load_summary(feed, classified, I.dim_banks(long), accounts,
+                          I.account_bank_pairs(long), I.dim_payment_forms(long))
+
+
 def stored_ledger(spark: SparkSession, folder: str) -> L.Ledger:
     """The stored ledger of ``folder``; loads it first when it is not stored."""
     path = ledger_path(spark, folder)
@@ -146,13 +156,9 @@ def load_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_summary(spark: SparkSession, folder: str) -> DataFrame:
-    raw = read_inputs(spark, folder)
-    classified = I.classify(I.distinct_lines(raw.feed))
-    long = I.long_lines(classified)
-    return I.load_summary(raw.feed, classified, I.dim_banks(long),
-                          long.select(F.explode(F.array("source_account", "dest_account"))
-                                      .alias("account_id")).distinct(),
-                          I.account_bank_pairs(long), I.dim_payment_forms(long))
+    """The load counts, as the load stored them beside the ledger."""
+    stored_ledger(spark, folder)
+    return spark.read.parquet(ledger_path(spark, folder) + "/load_summary")
 
 
 def ledger_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
