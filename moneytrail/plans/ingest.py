@@ -18,14 +18,6 @@ from moneytrail.operators.legs import two_legs
 from moneytrail.operators.numbering import DEFAULT_CHUNK_ROWS, number_rows
 from moneytrail.sources.tables import FEED_FIELDS
 
-TEXT_FIELDS = ["source_bank", "source_account", "dest_bank", "dest_account",
-               "currency_received", "currency_sent", "form_of_payment"]
-
-NORMALIZED_COLUMNS = ["feed_file", "line_no", "timestamp", "source_bank", "source_account",
-                      "dest_bank", "dest_account", "amount_received", "currency_received",
-                      "amount_sent", "currency_sent", "form_of_payment", "is_laundering"]
-
-
 def require_rows(df: DataFrame, what: str) -> DataFrame:
     """Stop with an error when an input has no rows at all."""
     if df.limit(1).count() == 0:

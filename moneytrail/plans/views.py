@@ -22,9 +22,6 @@ from moneytrail.plans.ledger import Ledger
 
 SEVERITY = {"CYCLE": 3, "GATHER-SCATTER": 3, "SCATTER-GATHER": 3, "STACK": 2, "BIPARTITE": 2}
 
-SOURCE_CUSTOMER_COLUMNS = ["transaction_id", "timestamp", "your_account", "your_account_type",
-                           "your_bank", "type_of_transaction", "amount_sent", "currency_sent",
-                           "form_of_payment", "sent_to", "transaction_status"]
 TELLER_COLUMNS = ["transaction_id", "timestamp", "amount_sent", "currency_sent",
                   "amount_received", "currency_received", "source_account", "source_bank_name",
                   "source_bank_country", "dest_account", "dest_bank_name", "dest_bank_country",

@@ -60,15 +60,6 @@ def storage_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([root, *[p.strip("/") for p in parts]])
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local file-system helpers can use a path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when a file or folder exists, on any Hadoop file system."""
     jvm = spark.sparkContext._jvm
