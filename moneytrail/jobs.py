@@ -40,9 +40,18 @@ LOOKUP_RANGE = ("2022-09-01 00:00:00", "2022-09-07 23:59:00")
 SECOND_BATCH_FROM = "trans_20220916"
 
 
+# Part of every stored ledger's key; raise it when the stored tables change.
+LEDGER_FORMAT = "1"
+
+
 def ledger_path(spark: SparkSession, folder: str) -> str:
-    """Where the ledger of ``folder`` is stored in this session's storage root."""
-    key = hashlib.sha1(input_fingerprint(spark, input_paths(folder)).encode()).hexdigest()[:16]
+    """Where the ledger of ``folder`` is stored in the session's storage root.
+
+    The key covers the inputs' sizes and modification times and the ledger
+    format, so a stored ledger is reused only for the same inputs.
+    """
+    text = LEDGER_FORMAT + "|" + input_fingerprint(spark, input_paths(folder))
+    key = hashlib.sha1(text.encode()).hexdigest()[:16]
     return storage_path(spark, "ledger", key)
 
 

@@ -39,18 +39,21 @@ def build_session(master: str | None = None, app_name: str = "moneytrail",
 def storage_root(spark: SparkSession) -> str:
     """The shared folder where jobs keep stored tables and checkpoints.
 
-    It is the cluster's checkpoint folder (``spark.checkpoint.dir`` or the
-    one set on the context). Only when neither is set, as in a local test
-    session, a fresh private folder is created and registered.
+    It is the folder the cluster names in ``spark.checkpoint.dir``, so stored
+    ledgers are found again by later applications. Without that setting the
+    context's own checkpoint folder is used; only when neither is set, as in
+    a local test session, a fresh private folder is created and registered.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    shared = sc.getConf().get("spark.checkpoint.dir", None)
+    if shared:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(shared)
+        return shared.rstrip("/")
+    current = sc.getCheckpointDir()
     if not current:
-        current = sc.getConf().get("spark.checkpoint.dir", None)
-        if not current:
-            current = tempfile.mkdtemp(prefix="moneytrail-")
-        sc.setCheckpointDir(current)
-        current = sc.getCheckpointDir() or current
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="moneytrail-"))
+        current = sc.getCheckpointDir()
     return current.rstrip("/")
 
 
