@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from moneytrail.llm.text_arrays import LOWER, U64, map_slices, shingles, text_bytes, words
+from moneytrail.llm.text_arrays import LOWER, U64, Words, map_slices, shingles, text_bytes, words
 from moneytrail.llm.toxicity import NOT_LETTER
 
 # Items that share one bounding weight per term.
@@ -45,8 +45,8 @@ class ItemIndex:
         weight /= np.bincount(item, weight, len(ids))[item]
         self.bounds = np.zeros((len(self.terms), -(-len(ids) // BLOCK)), np.float32)
         np.maximum.at(self.bounds, (term, item // BLOCK), weight.astype(np.float32))
-        ends = np.searchsorted(item, np.arange(len(ids) + 1))
-        self.postings = [(term[s:e], weight[s:e]) for s, e in zip(ends[:-1], ends[1:])]
+        self.weights = np.zeros((len(self.terms), self.bounds.shape[1] * BLOCK), np.float32)
+        self.weights[term, item] = weight
         self.wanted = [[self._runs(part) for part in pair] for pair in parts]
 
     @staticmethod
@@ -69,9 +69,17 @@ class ItemIndex:
         halves = -(-np.diff(first) // self.longest) + 1
         base = np.cumsum(halves) - halves
         half = base[found.doc[known]] + (known - first[found.doc[known]]) // self.longest
-        pairs = np.concatenate([half, half + 1]) * len(self.terms) + np.tile(at[known], 2)
-        pairs = np.unique(pairs)
-        passage, term = np.divmod(pairs, len(self.terms))
+        passage, term = [], []
+        for low in range(0, int(half[-1]) + 2 if len(half) else 0, 1024):
+            a, b = np.searchsorted(half, [low - 1, low + 1024])
+            has = np.zeros((1026, len(self.terms)), bool)
+            has[half[a:b] - low + 1, at[known[a:b]]] = True
+            p, t = np.nonzero(has[1:-1] | has[:-2])
+            passage.append(p + low)
+            term.append(t)
+        passage, term = np.concatenate(passage or [known]), np.concatenate(term or [known])
+        if not len(passage):
+            return []
         starts = np.flatnonzero(np.r_[True, passage[1:] != passage[:-1]])
         total = np.add.reduceat(self.bounds.max(1)[term], starts)
         reach = np.repeat(total >= threshold, np.diff(np.r_[starts, len(term)]))
@@ -80,35 +88,37 @@ class ItemIndex:
             return []
         starts = np.flatnonzero(np.r_[True, passage[1:] != passage[:-1]])
         ends = np.r_[starts[1:], len(term)]
-        best: dict[tuple[int, int], tuple[float, float, float]] = {}
-        for a in range(0, len(starts), 2048):
-            rows = slice(starts[a], ends[min(a + 2048, len(starts)) - 1])
-            bound = np.add.reduceat(self.bounds[term[rows]], starts[a:a + 2048] - starts[a])
-            for k, block in zip(*np.nonzero(bound >= threshold)):
-                s, e = starts[a + k], ends[a + k]
-                here = int(passage[s])
-                doc = int(np.searchsorted(base, here, "right")) - 1
-                for i in range(block * BLOCK, min(len(self.ids), (block + 1) * BLOCK)):
-                    own, weight = self.postings[i]
-                    score = float(weight[np.isin(own, term[s:e], assume_unique=True)].sum())
-                    if score >= threshold:
-                        low = first[doc] + (here - base[doc] - 1) * self.longest
-                        near = slice(max(first[doc], low), min(first[doc + 1], low + 2 * self.longest))
-                        overlap = self._overlap(i, found.hashes[near])
-                        best[doc, i] = max(best.get((doc, i), (0.0, 0.0, 0.0)), (min(overlap), score, overlap))
+        best: dict[tuple[int, int], tuple[float, float, tuple[float, float]]] = {}
+        for a in range(0, len(starts), 256):
+            s, e = starts[a:a + 256], ends[a:a + 256]
+            bound = np.add.reduceat(self.bounds[term[s[0]:e[-1]]], s - s[0]) >= threshold
+            for block in np.flatnonzero(bound.any(0)):
+                of = np.flatnonzero(bound[:, block])
+                rows = np.concatenate([term[s[k]:e[k]] for k in of])
+                size = (e - s)[of]
+                score = np.add.reduceat(self.weights[rows, block * BLOCK:(block + 1) * BLOCK],
+                                        np.cumsum(size) - size)
+                for k, i in zip(*np.nonzero(score >= threshold)):
+                    here = int(passage[s[of[k]]])
+                    doc = int(np.searchsorted(base, here, "right")) - 1
+                    low = int(first[doc]) + (here - int(base[doc]) - 1) * self.longest
+                    near = slice(max(int(first[doc]), low), min(int(first[doc + 1]), low + 2 * self.longest))
+                    item = int(block) * BLOCK + int(i)
+                    overlap = self._overlap(item, found.hashes[near])
+                    best[doc, item] = max(best.get((doc, item), (-1.0, 0.0, (0.0, 0.0))),
+                                          (min(overlap), float(score[k, i]), overlap))
         return [(doc, i, score, *overlap) for (doc, i), (_, score, overlap) in best.items()]
 
     def _overlap(self, item: int, hashes: np.ndarray) -> tuple[float, float]:
         """Shares of an item's question and answer that a passage repeats."""
-        from moneytrail.llm.text_arrays import Words
         none = np.zeros(len(hashes), np.int64)
         runs = shingles(Words(hashes, none, none, none), 1)[0]
         return tuple(float(np.isin(want, runs if long else hashes).mean()) if len(want) else 1.0
                      for long, want in self.wanted[item])
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overlap: float = 0.75,
-               items_at_once: int = 2000) -> DataFrame:
+def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8, overlap: float = 0.75,
+               items_at_once: int = 512) -> DataFrame:
     """Pairs of ``doc_id`` and ``item_id`` where a passage repeats a benchmark item.
 
     Also returns the retrieval ``score`` (1: all weight of the item) and the

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moneytrail.llm import (benchmark_leaks, language_id, line_cleaning, page_text, piece_tokenizer,
+from moneytrail.llm import (benchmark_leaks, language_id, line_cleaning, near_duplicates, page_text, piece_tokenizer,
                             token_shards, toxicity)
 
 
@@ -57,3 +57,8 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document, written as compressed shards and read back."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return token_shards.encode_corpus(_table(spark, folder, "documents"), tokenizer)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Component of every document among its near copies."""
+    return near_duplicates.group_near_duplicates(_table(spark, folder, "documents"))
