@@ -1,15 +1,13 @@
 """Iterative graph operators over edge DataFrames.
 
 Vertices and edges stay DataFrames; each round is a join and an aggregate.
-State between rounds is checkpointed to the session's checkpoint folder
-(every round, or every few rounds with persisted state in between), so
-lineage stays short and a lost executor only replays a few rounds. Only
+State between rounds is checkpointed to the session's checkpoint folder, so
+lineage stays short and a lost executor only replays one round. Only
 scalars (a changed-label count, a probability mass) ever reach the driver.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,39 +42,32 @@ def forward_reach(edges: DataFrame, seeds: DataFrame, hops: int) -> DataFrame:
     return reached.select("vertex", F.col("distance").cast("int"))
 
 
-def connected_components(edges: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Smallest vertex id of each vertex's undirected component.
 
-    Min-label propagation: every vertex starts with its own id and takes the
-    smallest label among itself and its neighbours until no label changes.
-    Each round's labels are persisted; every ``checkpoint_every`` rounds they
-    are checkpointed, which bounds the lineage a lost executor replays.
+    Alternates two steps until every vertex hangs on its component's smallest
+    one: larger neighbours of a vertex move to its smallest neighbour, then a
+    vertex and its smaller neighbours do. Rounds grow with the logarithm of
+    the component's size, not with its diameter, and edges never multiply.
     """
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .where(F.col("src") != F.col("dst")).distinct())
-    both = _cut(both)
-    labels = _cut(both.select(F.col("src").alias("vertex")).distinct()
-                  .withColumn("label", F.col("vertex")))
-    held = []
-    rounds = 0
+    pairs = (edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+             .where(F.col("src") != F.col("dst")).distinct())
+    pairs = _cut(pairs)
+    state = None
     while True:
-        rounds += 1
-        offered = (both.join(labels, both["src"] == labels["vertex"])
-                   .select(F.col("dst").alias("vertex"), F.col("label").alias("offer")))
-        best = offered.groupBy("vertex").agg(F.min("offer").alias("offer"))
-        updated = (labels.join(best, "vertex", "left")
-                   .select("vertex", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("_changed")))
-        updated = (_cut(updated) if rounds % checkpoint_every == 0
-                   else updated.persist(StorageLevel.MEMORY_AND_DISK))
-        held.append(updated)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if len(held) > 2:
-            held.pop(0).unpersist()
-        if changed == 0:
-            return labels
+        both = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        least = both.groupBy("src").agg(F.min("dst").alias("_least"))
+        large = (both.join(least, "src").where(F.col("dst") > F.col("src"))
+                 .select(F.col("dst").alias("src"), F.least("src", "_least").alias("dst")).distinct())
+        least = large.groupBy("src").agg(F.min("dst").alias("_least"))
+        small = (large.join(least, "src").select(F.col("dst").alias("src"), F.col("_least").alias("dst"))
+                 .where(F.col("src") != F.col("dst")).unionByName(least.toDF("src", "dst")).distinct())
+        pairs = _cut(small)
+        new = pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(20,0)"))).first()
+        if new == state:
+            return (pairs.toDF("vertex", "label")
+                    .unionByName(pairs.select(F.col("dst").alias("vertex"), F.col("dst").alias("label")).distinct()))
+        state = new
 
 
 def personalized_pagerank(vertices: DataFrame, edges: DataFrame, seeds: DataFrame,
