@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moneytrail.llm import (benchmark_leaks, language_id, line_cleaning, near_duplicates, page_text, piece_tokenizer,
-                            token_shards, toxicity)
+                            repeated_passages, token_shards, toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,3 +62,8 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Component of every document among its near copies."""
     return near_duplicates.group_near_duplicates(_table(spark, folder, "documents"))
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses to passages that an earlier one holds."""
+    return repeated_passages.remove_repeats(_table(spark, folder, "documents")).drop("kept_text")
