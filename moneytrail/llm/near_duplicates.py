@@ -22,6 +22,8 @@ from moneytrail.operators.graph import connected_components
 from moneytrail.session import storage_path
 
 SLOTS, ROWS = 96, 3
+# Up to this many pairs, their ids are sent to all tasks instead of shuffling every text.
+SENT_PAIRS = 1_000_000
 FRACTION = U64(56)
 
 
@@ -81,7 +83,10 @@ def sign(docs: DataFrame) -> DataFrame:
 
 def confirm(pairs: DataFrame, docs: DataFrame, percent: int = 75) -> DataFrame:
     """Pairs ``a``, ``b`` of documents with ``similar``: their full sets share ``percent`` of their union."""
-    texts = docs.select("doc_id", "text")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    if pairs.count() <= SENT_PAIRS:
+        wanted = F.broadcast(wanted)
+    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
     both = (pairs.join(texts.toDF("a", "text"), "a").join(texts.toDF("b", "text_b"), "b"))
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -107,7 +112,7 @@ def _equal_slots(x: str, y: str) -> Column:
     return reduce(lambda a, b: a + b, [zero_bytes(k) for k in range(SLOTS // 8)])
 
 
-def group_near_duplicates(docs: DataFrame, percent: int = 75, hub_rounds: int = 3) -> DataFrame:
+def group_near_duplicates(docs: DataFrame, percent: int = 75, hub_rounds: int = 2) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every document.
 
     A component holds all documents that links of ``percent`` similarity or
@@ -160,7 +165,8 @@ def group_near_duplicates(docs: DataFrame, percent: int = 75, hub_rounds: int =
                                & (F.greatest(pairs["a"], pairs["b"]) == refuted["y"]), "left_anti")
         if k < hub_rounds:
             pairs = pairs.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
-        checked = stored(confirm(pairs.select("a", "b"), docs, percent), f"round-{k}")
+        pairs = stored(pairs.select("a", "b"), f"pairs-{k}")
+        checked = stored(confirm(pairs, docs, percent), f"round-{k}")
         new = checked.where("similar").select(F.col("a").alias("src"), F.col("b").alias("dst"))
         gone = checked.where("NOT similar").select(F.least("a", "b").alias("x"), F.greatest("a", "b").alias("y"))
         refuted = gone if refuted is None else refuted.unionByName(gone)
