@@ -1,6 +1,6 @@
 """Cheap estimates at scale: distinct counterparties, rate quantiles, heavy hitters.
 
-The estimates use Spark's mergeable sketches: HyperLogLog++ for distinct
+The estimates use Spark's mergeable sketches: HyperLogLog for distinct
 counts and the Greenwald-Khanna summary behind ``percentile_approx``. Both
 aggregate partially on every task and merge fixed-size sketches in the
 shuffle, so a hot sender or currency pair costs one small sketch per task.
@@ -15,27 +15,17 @@ from moneytrail.plans.ledger import Ledger
 from moneytrail.plans.views import fiu_exchange_view
 
 
-def approx_distinct_counterparties(tx: DataFrame, rsd: float = 0.01,
-                                   exact_below: int = 2000) -> DataFrame:
+def approx_distinct_counterparties(tx: DataFrame, log_size: int = 14) -> DataFrame:
     """Per sender, an estimate of its distinct recipients (non-self transfers).
 
-    Every sender gets a HyperLogLog++ sketch. Spark's sketch has no sparse
-    mode, so very small sets can lose a value to a register collision; for
-    senders whose estimate is below ``exact_below`` the count is redone
-    exactly over just their (sender, recipient) pairs, which are few by
-    definition. Busy senders keep the sketch, so their pairs never travel.
+    One pass with one HyperLogLog sketch per sender. A sketch starts as a
+    short list, so senders with few recipients cost little and are counted
+    almost exactly; it has at most ``2 ** log_size`` registers.
     """
-    pairs = (tx.where(F.col("source_account") != F.col("dest_account"))
-             .select("source_account", "dest_account"))
-    sketch = pairs.groupBy("source_account").agg(
-        F.approx_count_distinct("dest_account", rsd).alias("_estimate"))
-    small = sketch.where(F.col("_estimate") < exact_below).select("source_account")
-    exact = (pairs.join(small, "source_account", "left_semi").distinct()
-             .groupBy("source_account").agg(F.count(F.lit(1)).alias("_exact")))
-    return (sketch.join(exact, "source_account", "left")
-            .select("source_account",
-                    F.coalesce(F.col("_exact"), F.col("_estimate")).cast("double")
-                    .alias("recipients_estimate")))
+    return (tx.where(F.col("source_account") != F.col("dest_account"))
+            .groupBy("source_account")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("dest_account", F.lit(log_size)))
+                 .cast("double").alias("recipients_estimate")))
 
 
 def approx_rate_quantiles(ledger: Ledger, accuracy: int = 10000) -> DataFrame:

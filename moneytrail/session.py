@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -72,13 +73,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small marker file; used to commit a stored table atomically."""
+    """Write a small marker file; readers see the old text or the new one, never a part.
+
+    The text goes to a new file beside it, which then takes the marker's name
+    in one step.
+    """
     jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(jpath, True)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(conf)
+    target = fs.makeQualified(target)
+    new = jvm.org.apache.hadoop.fs.Path(target.getParent(), f"{target.getName()}.{uuid.uuid4().hex}")
+    out = fs.create(new, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf).rename(new, target, options)
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:

@@ -15,10 +15,10 @@ from moneytrail.session import build_session  # noqa: E402
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="moneytrail-tests", shuffle_partitions=8)
+    # A storage root of this run alone: results stored by earlier code are never read.
+    session = build_session("local[4]", app_name="moneytrail-tests", shuffle_partitions=8,
+                            **{"spark.checkpoint.dir": tempfile.mkdtemp(prefix="moneytrail-tests-")})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="moneytrail-tests-"))
     yield session
 
 

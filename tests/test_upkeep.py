@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from moneytrail import jobs
+from moneytrail.session import read_marker, write_marker
 from moneytrail.plans import ingest as I
 from moneytrail.plans import ledger as L
 from moneytrail.plans import maintenance as M
@@ -79,3 +80,11 @@ def test_alert_merge_rerun_is_a_no_op(spark, small):
     hits = alerts.groupBy("detector", "account_id").count()
     assert _rows(hits, ["detector", "account_id", "count"]) == sorted(
         (r[0], r[1], r[5]) for r in once)
+
+
+def test_marker_is_replaced_whole(spark, tmp_path):
+    path = f"{tmp_path}/CURRENT"
+    for text in ("first", "second, longer", ""):
+        write_marker(spark, path, text)
+        assert read_marker(spark, path) == text
+    assert [p.name for p in tmp_path.iterdir() if not p.name.startswith(".")] == ["CURRENT"]
