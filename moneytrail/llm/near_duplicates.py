@@ -4,7 +4,8 @@ Every document gets the set of its five-word runs and a signature of that set.
 Documents whose signatures agree in a band are candidates; candidates are
 confirmed on the full sets, and confirmed links are joined to components.
 Documents with equal sets are one class from the start, so copies never
-multiply. Large groups are linked through common hubs instead of all pairs.
+multiply. Large groups are linked through common hubs instead of all pairs, and
+a small bitmap of each set rules out nearly all pairs that are no links.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from moneytrail.operators.graph import connected_components
 from moneytrail.session import storage_path
 
 SLOTS, ROWS = 96, 3
+# Size of a set's bitmap, in 64-bit words.
+MAP_WORDS = 16
 # Up to this many pairs, their ids are sent to all tasks instead of shuffling every text.
 SENT_PAIRS = 1_000_000
 FRACTION = U64(56)
@@ -55,30 +58,40 @@ def super_minhash(elements: np.ndarray, slots: int = SLOTS) -> np.ndarray:
     return held
 
 
+def parity_map(elements: np.ndarray) -> np.ndarray:
+    """A bitmap of a set; each bit tells whether an odd number of elements fall on it.
+
+    Elements that two sets share cancel out, so their bitmaps never differ in
+    more bits than the sets differ in elements.
+    """
+    odd = np.bincount((elements % U64(64 * MAP_WORDS)).astype(np.int64), minlength=64 * MAP_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def sign(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, a digest of the set, its ``bands`` and ``slots`` (a byte each, in longs)."""
+    """``doc_id``, ``n_shingles``, a digest of the set, its ``bands`` and its ``parity`` bitmap."""
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = shingles(words(*text_bytes(batch.column("text"))), batch.num_rows)
         salt = np.arange(SLOTS // ROWS, dtype=np.uint64)
-        bands, slots, digests = [], [], []
+        bands, maps, digests = [], [], []
         for s in sets:
             held = super_minhash(s)
             band = salt
             for k in range(ROWS):
                 band = mix(band * GOLDEN + held[k::ROWS])
             bands.append(band.view(np.int64))
-            slots.append(mix(held).astype(np.uint8).view(np.int64))
+            maps.append(parity_map(s))
             digests.append([np.bitwise_xor.reduce(mix(s)), np.add.reduce(mix(s ^ GOLDEN))])
         digests = np.array(digests, U64).view(np.int64)
         lists = lambda rows: pa.ListArray.from_arrays(
             np.arange(len(rows) + 1, dtype=np.int32) * len(rows[0]), np.concatenate(rows))
         return pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests[:, 0].copy()),
-             pa.array(digests[:, 1].copy()), lists(bands), lists(slots)],
-            ["doc_id", "n_shingles", "digest", "digest2", "bands", "slots"])
+             pa.array(digests[:, 1].copy()), lists(bands), lists(maps)],
+            ["doc_id", "n_shingles", "digest", "digest2", "bands", "parity"])
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(map_slices("text", work), (
-        f"doc_id {kind}, n_shingles long, digest long, digest2 long, bands array<long>, slots array<long>"))
+        f"doc_id {kind}, n_shingles long, digest long, digest2 long, bands array<long>, parity array<long>"))
 
 
 def confirm(pairs: DataFrame, docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -102,14 +115,17 @@ def confirm(pairs: DataFrame, docs: DataFrame, percent: int = 75) -> DataFrame:
         map_slices("text", work), f"a {kind}, b {kind}, similar boolean")
 
 
-def _equal_slots(x: str, y: str) -> Column:
-    """How many signature slots of two documents are equal, by counting the zero bytes of their difference."""
-    def zero_bytes(k: int) -> Column:
-        bits = F.col(x)[k].bitwiseXOR(F.col(y)[k])
-        for shift in (4, 2, 1):  # the lowest bit of a byte gathers all of its bits
-            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
-        return 8 - F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101)))
-    return reduce(lambda a, b: a + b, [zero_bytes(k) for k in range(SLOTS // 8)])
+def _may_link(percent: int) -> Column:
+    """False for pairs whose sizes or bitmaps prove them less similar than ``percent``.
+
+    Sets of x and y elements that differ in d have (x + y - d) / 2 in common and
+    (x + y + d) / 2 in their union, which bounds d for every link.
+    """
+    x, y = F.col("n_shingles"), F.col("n_shingles_b")
+    differ = reduce(lambda a, b: a + b, [
+        F.bit_count(F.get("parity", F.lit(k)).bitwiseXOR(F.get("parity_b", F.lit(k)))) for k in range(MAP_WORDS)])
+    return ((100 * F.least(x, y) >= percent * F.greatest(x, y))
+            & ((100 + percent) * differ <= (100 - percent) * (x + y)))
 
 
 def group_near_duplicates(docs: DataFrame, percent: int = 75, hub_rounds: int = 2) -> DataFrame:
@@ -121,9 +137,11 @@ def group_near_duplicates(docs: DataFrame, percent: int = 75, hub_rounds: int =
     null text. ``doc_id`` must be unique.
 
     In ``hub_rounds`` rounds each document is compared with the hub that
-    shares most bands with it. Then every pair that shares a band, is still
-    in two components and agrees in enough slots is compared, so no document
-    is left out because its group is large.
+    shares most bands with it; the first hubs are the documents with most
+    company in their bands, which lie in the middle of their groups. Then
+    every pair that shares a band, is still in two components and can be a
+    link by its bitmaps is compared, so no document is left out because its
+    group is large.
     """
     spark = docs.sparkSession
     base = storage_path(spark, "near-duplicates", uuid.uuid4().hex)
@@ -138,27 +156,25 @@ def group_near_duplicates(docs: DataFrame, percent: int = 75, hub_rounds: int =
                .agg(F.min("doc_id").alias("id")))
     one = signed.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
     banded = one.select(F.col("doc_id").alias("id"), F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
+    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("company")).where("company > 1")
     banded = stored(banded.join(shared, "band"), "bands")
     links = refuted = None
-    of = banded.select("id").distinct().withColumn("component", F.col("id"))
+    of = banded.groupBy("id").agg(F.sum("company").alias("total")).withColumn("component", F.col("id"))
     for k in range(hub_rounds + 1):
         placed = banded.join(of, "id")
+        order = F.xxhash64("id", F.lit(k)) if k else -F.col("total")
         apart = placed.groupBy("band").agg(
-            F.min(F.struct(F.xxhash64("id", F.lit(0 if k < 2 else k)), "id", "component")).alias("hub"),
+            F.min(F.struct(order, "id", "component")).alias("hub"),
             F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low <> _high")
         if k < hub_rounds:
             pairs = (placed.join(apart, "band").where(F.col("component") != F.col("hub.component"))
                      .groupBy(F.col("id").alias("a"), F.col("hub.id").alias("b")).agg(F.count(F.lit(1)).alias("n")))
         else:
             rows = (placed.join(apart.select("band"), "band", "left_semi")
-                    .join(one.select(F.col("doc_id").alias("id"), "slots", "n_shingles"), "id"))
-            other = rows.select("band", *[F.col(c).alias(c + "_b") for c in ("id", "component", "slots", "n_shingles")])
-            # 0.62 is three standard errors under 0.75 with this many slots.
+                    .join(one.select(F.col("doc_id").alias("id"), "parity", "n_shingles"), "id"))
+            other = rows.select("band", *[F.col(c).alias(c + "_b") for c in ("id", "component", "parity", "n_shingles")])
             pairs = (rows.join(other, (rows["band"] == other["band"]) & (F.col("component") < F.col("component_b"))
-                               & (100 * F.least("n_shingles", "n_shingles_b")
-                                  >= percent * F.greatest("n_shingles", "n_shingles_b"))
-                               & (_equal_slots("slots", "slots_b") >= int(SLOTS * (percent / 100 - 0.13))))
+                               & _may_link(percent))
                      .select(F.col("id").alias("a"), F.col("id_b").alias("b"), F.lit(1).alias("n")).distinct())
         if refuted is not None:
             pairs = pairs.join(refuted, (F.least(pairs["a"], pairs["b"]) == refuted["x"])

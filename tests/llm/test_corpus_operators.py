@@ -81,6 +81,35 @@ def test_near_duplicate_components(docs, texts):
     assert [found[k]["n_shingles"] for k in (0, 1, 2, 3)] == [0, 0, 0, 1]
 
 
+def test_near_copies_around_the_limit_equal_brute_force(spark):
+    """One group of made-up near copies, many of them just above or below the limit."""
+    draw, base = random.Random(5), prose(11, 150).split()
+    copies = []
+    for _ in range(120):
+        copy = list(base)
+        for at in draw.sample(range(150), draw.randrange(9)):
+            copy[at] = f"w{draw.randrange(10**6)}"
+        copies.append(" ".join(copy))
+    sets = [{tuple(c.lower().split()[i:i + 5]) for i in range(146)} for c in copies]
+    smallest = list(range(120))
+    link = [[j for j in range(120) if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])] for i in range(120)]
+    for _ in range(120):
+        smallest = [min(smallest[j] for j in link[i]) for i in range(120)]
+    df = spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string")
+    found = rows(near_duplicates.group_near_duplicates(df))
+    assert [found[i]["component_id"] for i in range(120)] == smallest
+    assert len(set(smallest)) > 5
+
+
+def test_bitmaps_never_differ_more_than_their_sets():
+    draw = np.random.default_rng(3)
+    for size in (1, 50, 5000):
+        a = draw.integers(0, 1 << 63, size, dtype=np.uint64)
+        b = np.concatenate([a[size // 3:], draw.integers(0, 1 << 63, size // 2, dtype=np.uint64)])
+        differ = np.bitwise_count(near_duplicates.parity_map(a) ^ near_duplicates.parity_map(b)).sum()
+        assert differ <= len(np.setxor1d(a, b))
+
+
 def test_signature_estimates_similarity():
     items = mix(np.arange(3000, dtype=np.uint64))
     for size in (40, 1000):
