@@ -41,7 +41,7 @@ SECOND_BATCH_FROM = "trans_20220916"
 
 
 # Part of every stored ledger's key; raise it when the stored tables change.
-LEDGER_FORMAT = "1"
+LEDGER_FORMAT = "2"
 
 
 def ledger_path(spark: SparkSession, folder: str) -> str:
@@ -71,8 +71,7 @@ def load(spark: SparkSession, folder: str, path: str) -> None:
                       accepted=I.normalize(classified), parsed=parsed)
     kept = [classified, parsed]
     ledger = L.build_ledger(spark, raw, staged, keep=kept)
-    L.write_ledger(spark, ledger, path, classified.select("feed_file"))
-    summary_of(raw.feed, classified).write.mode("overwrite").parquet(path + "/load_summary")
+    L.write_ledger(spark, ledger, path, classified.select("feed_file"), summary_of(raw.feed, classified))
     for df in kept:
         df.unpersist()
 
@@ -160,18 +159,20 @@ def feed_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """Load (or reuse) the stored ledger and return its transactions."""
+    """Load the ledger, replacing a stored one, and return its transactions."""
+    load(spark, folder, ledger_path(spark, folder))
     return _tx(spark, folder)
 
 
 def load_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The load counts, as the load stored them beside the ledger."""
     stored_ledger(spark, folder)
-    return spark.read.parquet(ledger_path(spark, folder) + "/load_summary")
+    return spark.read.parquet(L.current_folder(spark, ledger_path(spark, folder)) + "/load_summary")
 
 
 def ledger_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """Transactions read back from storage with the declared schema."""
+    """Write all ledger tables and read the transactions back with the declared schema."""
+    load(spark, folder, ledger_path(spark, folder))
     return _tx(spark, folder)
 
 

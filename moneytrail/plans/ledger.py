@@ -15,6 +15,8 @@ Every table carries a ``load_batch`` partition column. A load writes its
 rows into its own partition and commits by appending to ``load_batch``
 last; readers keep only committed batches. A load that stops half-way
 leaves nothing visible, and rerunning it overwrites its own partition.
+A full load writes all of this into a new folder and moves the pointer file
+``current`` to it at the end.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ from pyspark.sql import types as T
 from moneytrail.plans import ingest as I
 from moneytrail.plans import patterns as PT
 from moneytrail.sources.tables import RawInputs
-from moneytrail.session import path_exists
+from moneytrail.session import path_exists, read_marker, write_marker
 
 MONEY = T.DecimalType(20, 2)
 
@@ -162,32 +164,39 @@ def _table_path(path: str, name: str) -> str:
     return f"{path.rstrip('/')}/{name}"
 
 
-def write_tables(tables: dict[str, DataFrame], path: str, batch: str,
-                 replace_all: bool = False) -> None:
-    """Write each table into the batch's own partition.
+def current_folder(spark: SparkSession, path: str) -> str:
+    """The folder of the ledger's tables: that of the last full load, or ``path`` before any.
 
-    With ``replace_all`` the tables are overwritten as a whole; otherwise
-    only the batch's partition is (re)written, so rerunning a batch is safe.
+    A full load writes a folder of its own and then switches the pointer file
+    ``current`` to it in one step, so a stopped load leaves the old ledger whole.
     """
+    version = read_marker(spark, _table_path(path, "current"))
+    if version == "":
+        raise ValueError(f"the ledger's pointer file at {path} is empty")
+    return _table_path(path, version) if version else path
+
+
+def write_tables(tables: dict[str, DataFrame], path: str, batch: str) -> None:
+    """Write each table into the batch's own partition, so rerunning a batch is safe."""
     for name, df in tables.items():
+        folder = current_folder(df.sparkSession, path)
         (df.select(*[f.name for f in TABLE_SCHEMAS[name].fields])
          .withColumn("load_batch", F.lit(batch))
          .write.mode("overwrite")
-         .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_batch")
-         .parquet(_table_path(path, name)))
+         .parquet(_table_path(folder, name)))
 
 
-def commit_batch(spark: SparkSession, path: str, batch: str, files: DataFrame,
-                 replace_all: bool = False) -> None:
-    """Record the batch and its feed files; the batch becomes visible."""
+def commit_batch(spark: SparkSession, path: str, batch: str, files: DataFrame) -> None:
+    """Record the batch and its feed files in one file; the batch becomes visible."""
     (files.select(F.lit(batch).alias("load_batch"), "feed_file").distinct()
-     .write.mode("overwrite" if replace_all else "append")
-     .parquet(_table_path(path, "load_batch")))
+     .repartition(1).write.mode("append")
+     .parquet(_table_path(current_folder(spark, path), "load_batch")))
 
 
 def committed_batches(spark: SparkSession, path: str) -> DataFrame:
-    bp = _table_path(path, "load_batch")
+    bp = _table_path(current_folder(spark, path), "load_batch")
     if not path_exists(spark, bp):
         return spark.createDataFrame([], BATCH_SCHEMA)
     return spark.read.schema(BATCH_SCHEMA).parquet(bp)
@@ -197,7 +206,7 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """One stored table, committed batches only, with its declared schema."""
     schema = T.StructType(TABLE_SCHEMAS[name].fields
                           + [T.StructField("load_batch", T.StringType())])
-    tp = _table_path(path, name)
+    tp = _table_path(current_folder(spark, path), name)
     if not path_exists(spark, tp):
         return spark.createDataFrame([], TABLE_SCHEMAS[name])
     df = spark.read.schema(schema).parquet(tp)
@@ -211,15 +220,23 @@ def read_ledger(spark: SparkSession, path: str) -> Ledger:
 
 
 def ledger_exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, _table_path(path, "load_batch"))
+    """True when a load into ``path`` was finished."""
+    return current_folder(spark, path) != path or not committed_batches(spark, path).isEmpty()
 
 
 def write_ledger(spark: SparkSession, ledger: Ledger, path: str, files: DataFrame,
-                 batch: str | None = None) -> str:
-    """Store a freshly built ledger as one committed batch."""
-    name = batch or f"full-{uuid.uuid4().hex[:12]}"
-    write_tables(ledger.tables(), path, name, replace_all=True)
-    commit_batch(spark, path, name, files, replace_all=True)
+                 summary: DataFrame) -> str:
+    """Replace the ledger at ``path`` by a freshly built one and its load summary.
+
+    Everything is written beside the old ledger before the pointer moves. The
+    old folder stays, since running queries may still read it.
+    """
+    name = f"full-{uuid.uuid4().hex[:12]}"
+    folder = _table_path(path, name)
+    write_tables(ledger.tables(), folder, name)
+    summary.write.parquet(_table_path(folder, "load_summary"))
+    commit_batch(spark, folder, name, files)
+    write_marker(spark, _table_path(path, "current"), name)
     return name
 
 
