@@ -8,9 +8,14 @@ follow the message they answer, with all quotes removed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moneytrail.operators.numbering import running_max
+from moneytrail.session import storage_path
+
 # Quote marks at the start of a line, one for each level.
 MARKS = r"^[ \t]*((?:>[ \t]?)*)"
 
@@ -50,14 +55,33 @@ def link_quotations(messages: DataFrame) -> DataFrame:
         normalised(part(lambda x: x["level"] == 1)).alias("quoted"))
     own = normalised(F.col("own_text"))
     digest = lambda text: F.when(text != "", F.sha2(text, 256))
-    parsed = parsed.withColumn("own_hash", digest(own)).withColumn("quote_hash", digest(F.col("quoted")))
-    originals = parsed.select("conv_id", F.col("own_hash").alias("quote_hash"), F.col("turn").alias("_from"))
-    answered = (parsed.where("quote_hash IS NOT NULL").select("conv_id", "turn", "quote_hash")
-                .join(originals, ["conv_id", "quote_hash"]).where(F.col("_from") < F.col("turn"))
-                .groupBy("conv_id", "turn").agg(F.max("_from").alias("reply_to")))
-    linked = parsed.join(answered, ["conv_id", "turn"], "left")
-    return _reply_order(linked).select("conv_id", "turn", "role", "own_text", "quote_levels", "reply_to",
-                                       "thread_order", "depth")
+    # Stored once, since links and order read only the keys and hashes.
+    spark, path = messages.sparkSession, storage_path(messages.sparkSession, "quotations", uuid.uuid4().hex)
+    parsed.select("conv_id", "turn", "role", "own_text", "quote_levels", digest(own).alias("own_hash"),
+                  digest(F.col("quoted")).alias("quote_hash")).write.parquet(path)
+    stored = spark.read.parquet(path)
+    ordered = _reply_order(_answers(stored))
+    return stored.join(ordered, ["conv_id", "turn"]).select(
+        "conv_id", "turn", "role", "own_text", "quote_levels", "reply_to", "thread_order", "depth")
+
+
+def _answers(parsed: DataFrame, chunk_turns: int = 1 << 16) -> DataFrame:
+    """``conv_id``, ``turn`` and ``reply_to`` of every message.
+
+    Quotes and originals with the same hash are put in one order, and each
+    quote takes the latest original before it. A passage said and quoted many
+    times makes no pairs, and long conversations are read in chunks.
+    """
+    sides = parsed.select("conv_id", "turn", F.explode(F.array(
+        F.struct(F.col("quote_hash").alias("hash"), (F.col("turn") * 2).alias("at"),
+                 F.lit(None).cast("long").alias("said")),
+        F.struct(F.col("own_hash").alias("hash"), (F.col("turn") * 2 + 1).alias("at"),
+                 F.col("turn").cast("long").alias("said")))).alias("side")).select("conv_id", "turn", "side.*")
+    latest = running_max(sides.where("hash IS NOT NULL"), ["said"], "at", F.floor(F.col("turn") / chunk_turns),
+                         ["conv_id", "hash"])
+    found = latest.where("said IS NULL AND said_so_far IS NOT NULL").select(
+        "conv_id", "turn", F.col("said_so_far").alias("reply_to"))
+    return parsed.select("conv_id", "turn").join(found, ["conv_id", "turn"], "left")
 
 
 def _reply_order(linked: DataFrame) -> DataFrame:
@@ -68,13 +92,13 @@ def _reply_order(linked: DataFrame) -> DataFrame:
     path of the message its own path starts under, so rounds grow with the
     logarithm of the deepest branch.
     """
-    state = linked.withColumn("path", F.array("turn")).withColumn("above", F.col("reply_to"))
-    while not state.where("above IS NOT NULL").isEmpty():
+    state = linked.select("*", F.array("turn").alias("path"), F.col("reply_to").alias("above")).checkpoint()
+    while not (unfinished := state.where("above IS NOT NULL")).isEmpty():
         upper = state.select("conv_id", F.col("turn").alias("above"), F.col("path").alias("_path"),
                              F.col("above").alias("_above"))
-        state = (state.join(upper, ["conv_id", "above"], "left")
-                 .withColumn("path", F.concat(F.coalesce("_path", F.array().cast("array<bigint>")), "path"))
-                 .withColumn("above", F.col("_above")).drop("_path", "_above"))
-        state = state.checkpoint()
+        longer = unfinished.join(upper, ["conv_id", "above"]).select(
+            "conv_id", "turn", "reply_to", F.concat("_path", "path").alias("path"), F.col("_above").alias("above"))
+        state = state.where("above IS NULL").unionByName(longer).checkpoint()
     order = Window.partitionBy("conv_id").orderBy("path")
-    return state.withColumn("thread_order", F.row_number().over(order)).withColumn("depth", F.size("path") - 1)
+    return state.select("conv_id", "turn", "reply_to", F.row_number().over(order).alias("thread_order"),
+                        (F.size("path") - 1).alias("depth"))
