@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moneytrail.llm.text_arrays import LOWER, U64, map_slices, text_bytes, words
+from moneytrail.llm.text_arrays import LOWER, U64, map_slices, slices, text_bytes, words
 
 # Neutral names of groups that are exchanged for one another in training.
 IDENTITY_TERMS = ("women", "men", "muslims", "christians", "jews", "hindus", "immigrants", "gays",
@@ -26,14 +26,18 @@ NOT_LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = False
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct pairs of text number and word hash."""
-    data, offsets = text_bytes(texts)
-    found = words(data, offsets, NOT_LETTER, LOWER)
-    order = np.lexsort((found.hashes, found.doc))
-    doc, value = found.doc[order], found.hashes[order]
-    new = np.ones(len(doc), bool)
-    new[1:] = (doc[1:] != doc[:-1]) | (value[1:] != value[:-1])
-    return doc[new], value[new]
+    """Distinct pairs of text number and word hash, read in slices so that memory stays small."""
+    docs, values, before = [np.zeros(0, np.int64)], [np.zeros(0, U64)], 0
+    for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
+        found = words(*text_bytes(part.column("text")), NOT_LETTER, LOWER)
+        order = np.lexsort((found.hashes, found.doc))
+        doc, value = found.doc[order], found.hashes[order]
+        new = np.ones(len(doc), bool)
+        new[1:] = (doc[1:] != doc[:-1]) | (value[1:] != value[:-1])
+        docs.append(doc[new] + before)
+        values.append(value[new])
+        before += part.num_rows
+    return np.concatenate(docs), np.concatenate(values)
 
 
 class ToxicityModel:
