@@ -35,6 +35,29 @@ REJECT_REASONS = ["short_row", "bad_timestamp", "bad_amount", "bad_flag"]
 WHITE_SPACE = " \t\n\r\f\u000b"
 
 
+# Never a character of text, so it can stand for a field's end.
+FIELD_END = "\uffff"
+
+
+def csv_fields(line: Column) -> Column:
+    """The fields of a CSV line as text; commas inside double quotes belong to a field.
+
+    Every second piece between quote marks lies outside quotes, and only
+    commas there end a field, so long fields cost no more than their length.
+    Unlike Spark's CSV parser this tells empty fields from absent ones.
+    """
+    pieces = F.transform(F.split(line, '"'), lambda piece, i: F.when(
+        i % 2 == 0, F.replace(piece, F.lit(","), F.lit(FIELD_END))).otherwise(piece))
+    return F.transform(F.split(F.array_join(pieces, '"'), FIELD_END), _unquote)
+
+
+def _unquote(field: Column) -> Column:
+    """Remove the quotes around a quoted field and undo doubled quotes."""
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    inner = F.substring(field, F.lit(2), F.length(field) - 2)
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
 def strip_space(col: Column) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks)."""
     return F.trim(col, F.lit(WHITE_SPACE))

@@ -24,10 +24,6 @@ from moneytrail.sources.tables import FEED_FIELDS
 BEGIN_MARKER = "BEGIN LAUNDERING ATTEMPT - "
 END_MARKER = "END LAUNDERING ATTEMPT"
 
-# Split on commas that are followed by an even number of double quotes,
-# i.e. commas outside quoted fields.
-UNQUOTED_COMMA = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
 # Fields compared when linking an attempt line to a ledger transaction.
 LINK_FIELDS = ["timestamp", "source_bank", "source_account", "dest_bank", "dest_account",
                "amount_received", "currency_received", "amount_sent", "currency_sent",
@@ -39,13 +35,6 @@ PARSED_COLUMNS = ["pattern_file", "line_no", "attempt_no", "pattern_name", "patt
                   "currency_sent", "form_of_payment", "is_laundering"]
 
 
-def _unquote(field: Column) -> Column:
-    """Remove the quotes around a quoted CSV field and undo doubled quotes."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.substring(field, F.lit(2), F.length(field) - 2)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
 def _strip(col: Column) -> Column:
     return P.strip_space(col)
 
@@ -97,11 +86,10 @@ def block_lines(marked: DataFrame) -> DataFrame:
 
 def split_fields(lines: DataFrame) -> DataFrame:
     """Split each line into CSV fields; keep lines with at least eleven."""
-    fields = F.split(F.col("line"), UNQUOTED_COMMA, -1)
-    parts = lines.withColumn("_fields", fields).where(F.size("_fields") >= 11)
+    parts = lines.withColumn("_fields", P.csv_fields(F.col("line"))).where(F.size("_fields") >= 11)
     return parts.select(
         *[c for c in lines.columns if c != "line"],
-        *[_unquote(F.get(F.col("_fields"), F.lit(i))).alias(name)
+        *[F.get(F.col("_fields"), F.lit(i)).alias(name)
           for i, name in enumerate(FEED_FIELDS)])
 
 

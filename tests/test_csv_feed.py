@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from moneytrail.functions.parsing import csv_fields
 from moneytrail.plans import ingest as I
 from moneytrail.sources.csv_feed import read_feed_csv
 
@@ -43,3 +44,10 @@ def test_csv_lines_read_by_position(spark):
     assert str(typed[3].amount_received) == "1000.00" and str(typed[3].amount_sent) == "2.68"
     banks = {r.bank_id for r in I.dim_banks(I.long_lines(I.classify(feed))).collect()}
     assert {"010", "10"} <= banks
+
+
+def test_long_quoted_fields(spark):
+    memo = 'a ""b"", ' * 3000  # made-up memo full of commas and quotes
+    rows = spark.createDataFrame([(f'x,,"{memo}",', ), ("", ), ('"a,b",c"d', )], "line string")
+    found = [r[0] for r in rows.select(csv_fields(rows["line"])).collect()]
+    assert found == [["x", "", memo.replace('""', '"'), ""], [""], ["a,b", 'c"d']]
