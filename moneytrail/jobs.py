@@ -16,6 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moneytrail.plans import activity as A
 from moneytrail.plans import detectors as D
 from moneytrail.plans import ingest as I
 from moneytrail.plans import learning as ML
@@ -399,26 +400,36 @@ def aml_daily_screening(spark: SparkSession, folder: str) -> DataFrame:
     return hits
 
 
-def alert_upsert(spark: SparkSession, folder: str, days_per_merge: int = 7) -> DataFrame:
-    """Merge windowed alerts day by day, in date order, into a standing alert table.
+def alert_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge every day's windowed alerts into a standing alert table.
 
-    The merge keeps per key the earliest and latest day and adds day counts
-    and hits, so merging consecutive days together gives the same table as
-    merging them one at a time; days are merged ``days_per_merge`` at a time,
-    and the last day is merged once more to show a rerun changes nothing.
+    The last day is merged once more, to show that a rerun changes nothing.
     """
-    tx = _tx(spark, folder)
-    alerts = S.daily_alerts(tx).persist()
+    alerts = S.daily_alerts(_tx(spark, folder)).persist()
     days = sorted(r["day"] for r in alerts.select("day").distinct().collect())
     path = storage_path(spark, "alerts", uuid.uuid4().hex[:12])
-    for i in range(0, len(days), days_per_merge):
-        S.merge_alert_days(spark, path, alerts, days[i:i + days_per_merge])
-    if days:
-        S.merge_alert_days(spark, path, alerts, [days[-1]])
+    for part in (days, days[-1:]):
+        if part:
+            S.merge_alert_days(spark, path, alerts, part)
     alerts.unpersist()
     return S.read_alert_table(spark, path)
 
 
+def alert_aging(spark: SparkSession, folder: str) -> DataFrame:
+    """Age of every standing alert and whether its account is still active."""
+    return A.alert_aging(alert_upsert(spark, folder), _tx(spark, folder))
+
+
+def account_first_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last transfer time and days active of every account."""
+    return A.account_first_seen(_tx(spark, folder))
+
+
+def currency_pair_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Median exchange rate of every currency pair by week."""
+    return A.currency_pair_drift(stored_ledger(spark, folder))
+
+
 def label_patterns(spark: SparkSession, folder: str) -> DataFrame:
     ledger = stored_ledger(spark, folder)
     return M.label_patterns(ledger.financial_transaction, ledger.transaction_pattern, "flag")

@@ -105,7 +105,7 @@ def test_alert_merge_rerun_is_a_no_op(spark, small):
     for d in days:
         S.merge_alert_days(spark, path, alerts, [d])
     once = _rows(S.read_alert_table(spark, path), [f.name for f in S.ALERT_SCHEMA.fields])
-    assert S.merge_alert_days(spark, path, alerts, days[:3]) is False
+    S.merge_alert_days(spark, path, alerts, days[:3])
     again = _rows(S.read_alert_table(spark, path), [f.name for f in S.ALERT_SCHEMA.fields])
     assert once == again
     hits = alerts.groupBy("detector", "account_id").count()
@@ -113,6 +113,22 @@ def test_alert_merge_rerun_is_a_no_op(spark, small):
         (r[0], r[1], r[5]) for r in once)
 
 
+def test_late_alerts_reach_a_merged_day(spark, tmp_path):
+    day = lambda *rows: spark.createDataFrame(rows, "detector string, account_id string, day string").select(
+        "detector", "account_id", F.to_date("day").alias("day"))
+    early = day(("fan_out", "A", "2022-09-01"), ("fan_out", "A", "2022-09-02"))
+    late = early.unionByName(day(("smurfing", "B", "2022-09-01")))
+    path, (first, second) = f"{tmp_path}/alerts", [r.day for r in early.orderBy("day").collect()]
+    table = lambda: sorted((r.detector, r.account_id, r.days_hit, r.hits)
+                           for r in S.read_alert_table(spark, path).collect())
+    assert table() == []
+    S.merge_alert_days(spark, path, early, [first, second])
+    S.merge_alert_days(spark, path, late, [first])
+    assert table() == [("fan_out", "A", 2, 2), ("smurfing", "B", 1, 1)]
+    S.merge_alert_days(spark, path, late.where("day > '2022-09-01'"), [first])
+    assert table() == [("fan_out", "A", 1, 1)]
+
+
 def test_marker_is_replaced_whole(spark, tmp_path):
     path = f"{tmp_path}/CURRENT"
     for text in ("first", "second, longer", ""):
