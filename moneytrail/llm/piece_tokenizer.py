@@ -1,16 +1,17 @@
 """SentencePiece encoding and decoding with an Aho-Corasick automaton.
 
-The automaton over all pieces reads a word once; at every position it reports
-each piece that ends there, and the best score of a segmentation up to that
-position is relaxed with it. Pieces never reach over a space, so words are
+The models hold merges: a piece's score is its rank, not a weight to add up.
+The automaton over all pieces reads a word once and reports where each piece
+stands; neighbours that form one of those pieces are then joined, best rank
+first. Pieces never reach from a word over the space after it, so words are
 segmented one by one and remembered.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Sequence
+from heapq import heapify, heappop, heappush
 
 import ahocorasick
 import numpy as np
@@ -24,10 +25,12 @@ from moneytrail.llm.text_arrays import map_slices
 MARK = "▁"
 # Words that a task remembers before it starts anew.
 REMEMBERED = 400_000
+# A word with the spaces before it, a line feed, or spaces at the end of a line.
+UNITS = re.compile(r" *[^ \n]+|\n| +")
 
 
 class PieceTokenizer:
-    """Encodes text as the best-scoring sequence of pieces; characters without a piece as bytes."""
+    """Encodes text by joining pieces in the order of their ranks; characters without a piece as bytes."""
 
     def __init__(self, pieces: Sequence[str], scores: Sequence[float], byte_ids: Sequence[int]):
         self.pieces, self.scores, self.byte_ids = pieces, scores, byte_ids
@@ -51,67 +54,72 @@ class PieceTokenizer:
         self._ready()
 
     def _ready(self) -> None:
-        # Runs of spaces and line feeds are cut before the automaton reads a word.
-        usable = [(p, i) for i, p in enumerate(self.pieces) if p and MARK not in p[1:] and "\n" not in p]
-        worst = min([self.scores[i] for _, i in usable], default=0.0) - 10
-        self.automaton = ahocorasick.Automaton()
-        characters = {c for p, _ in usable for c in p} | {MARK}
-        for c in characters:
-            self.automaton.add_word(c, (None, worst * len(c.encode()), 1))
+        usable = [(p, i) for i, p in enumerate(self.pieces) if p]
+        if any(MARK in p.lstrip(MARK) or "\n" in p for p, _ in usable):
+            raise ValueError("pieces that reach over the end of a word or line aren't supported")
+        self.automaton, self.single = ahocorasick.Automaton(), {p: i for p, i in usable if len(p) == 1}
         for piece, i in usable:
-            self.automaton.add_word(piece, (i, self.scores[i], len(piece)))
+            if len(piece) > 1:
+                self.automaton.add_word(piece, (-self.scores[i], i, len(piece)))
         self.automaton.make_automaton()
+        characters = {c for p, _ in usable for c in p} - {MARK}
         # Characters in no piece are spelled in bytes; so is a mark in the text itself, as it's no space.
-        self.unknown = re.compile("([^" + re.escape("".join(sorted(characters - {MARK}))) + "])")
-        self.remembered: tuple[dict[str, bytes], dict[str, bytes]] = ({}, {})
+        self.unknown = re.compile("([^" + re.escape("".join(sorted(characters))) + "])")
+        self.remembered: dict[str, bytes] = {}
         self.output = [p.replace(MARK, " ").encode() for p in self.pieces]
         for value, i in enumerate(self.byte_ids):
             self.output[i] = bytes([value])
 
     def segment(self, word: str) -> list[int]:
-        """Ids of the best segmentation of a word, in a single pass over it."""
-        best, last = [0.0] + [-math.inf] * len(word), [(None, 1)] * (len(word) + 1)
-        for end, (i, score, size) in self.automaton.iter(word):
-            total = best[end + 1 - size] + score
-            if total > best[end + 1]:
-                best[end + 1], last[end + 1] = total, (i, size)
-        out, at = [], len(word)
-        while at:
-            i, size = last[at]
-            out += [i] if i is not None else self.spell(word[at - 1])[::-1]
-            at -= size
-        return out[::-1]
+        """Ids of a word: of all neighbours that form a piece, the best-ranked and leftmost are joined first."""
+        size = len(word)
+        found = {(end + 1 - n, end + 1): (rank, i) for end, (rank, i, n) in self.automaton.iter(word)} if size > 1 else {}
+        # Where the part that starts, or ends, at a position has its other end.
+        ends, starts = list(range(1, size + 1)), list(range(-1, size))
+        joins = [(found[k, k + 2][0], k, k + 1, k + 2) for k in range(size - 1) if (k, k + 2) in found]
+        heapify(joins)
+        while joins:
+            _, start, middle, end = heappop(joins)
+            if ends[start] != middle or ends[middle] != end:
+                continue  # one of the two was joined with another neighbour
+            ends[start], ends[middle], starts[end] = end, 0, start
+            if start and (starts[start], end) in found:
+                heappush(joins, (found[starts[start], end][0], starts[start], start, end))
+            if end < size and (start, ends[end]) in found:
+                heappush(joins, (found[start, ends[end]][0], start, end, ends[end]))
+        out, at = [], 0
+        while at < size:
+            end = ends[at]
+            if end - at > 1:
+                out.append(found[at, end][1])
+            else:
+                i = self.single.get(word[at])
+                out += self.spell(word[at]) if i is None else [i]
+            at = end
+        return out
 
     def spell(self, text: str) -> list[int]:
         """Ids of the bytes of a text."""
         return [self.byte_ids[b] for b in text.encode()]
 
-    def _word(self, word: str, spaced: bool) -> bytes:
-        """Ids of a word, with the space before it if there is one."""
-        known = self.remembered[spaced]
-        found = known.get(word)
-        if found is None:
-            first, *rest = self.unknown.split(word)
-            ids = self.segment(MARK * spaced + first)
-            for k, part in enumerate(rest):
-                ids += self.segment(part) if k % 2 else self.spell(part)
-            found = known[word] = np.array(ids, np.int32).tobytes()
+    def _unit(self, unit: str) -> bytes:
+        """Ids of a word with the spaces before it."""
+        word = unit.lstrip(" ")
+        first, *rest = self.unknown.split(word)
+        ids = self.segment(MARK * (len(unit) - len(word)) + first)
+        for k, part in enumerate(rest):
+            ids += self.segment(part) if k % 2 else self.spell(part)
+        found = self.remembered[unit] = np.array(ids, np.int32).tobytes()
         return found
 
     def encode(self, text: str) -> np.ndarray:
-        """Ids of a text; an empty text has none."""
+        """Ids of a text, which begins as if after a space; an empty text has none."""
         if not text:
             return np.zeros(0, np.int32)
-        for known in self.remembered:
-            if len(known) > REMEMBERED:
-                known.clear()
-        parts, spaced = [], self.remembered[1]
-        for k, line in enumerate(text.split("\n")):
-            units = line.split(" ")
-            if k:
-                parts += [np.array(self.spell("\n"), np.int32).tobytes(), self._word(units.pop(0), False)]
-            parts += [spaced.get(w) or self._word(w, True) for w in units]
-        return np.frombuffer(b"".join(parts), np.int32)
+        if len(self.remembered) > REMEMBERED:
+            self.remembered.clear()
+        known = self.remembered
+        return np.frombuffer(b"".join([known.get(u) or self._unit(u) for u in UNITS.findall(" " + text)]), np.int32)
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text of a sequence of ids."""

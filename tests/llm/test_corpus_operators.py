@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from moneytrail.llm import (benchmark_leaks, language_id, line_cleaning, near_duplicates, page_text,
@@ -193,6 +194,14 @@ def test_pieces_match_exhaustive_search_and_round_trip():
         assert model.decode(model.encode(text).tolist()) == text
 
 
+def test_piece_ids_equal_the_sentencepiece_library(texts):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    own, library = piece_tokenizer.PieceTokenizer.load(file), SentencePieceProcessor(model_file=file)
+    spaces = [f"a{' ' * n}b\n{' ' * n}library{' ' * n}" for n in range(1, 40)]
+    for text in [*filter(None, texts), *spaces, "The library's  opening hours, 1998-2024:\n\n\tmañana 日本語 𝔘 \x00é\r\n"]:
+        assert own.encode(text).tolist() == library.encode(text)
+
+
 def test_token_shards_give_the_ids_back(spark, docs, texts):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer, start = Tokenizer.from_file(file), 0
