@@ -239,6 +239,29 @@ def test_quotations_link_replies(spark):
     assert found[1, 3]["quote_levels"] == 2 and found[1, 3]["own_text"] == "Which box?"
 
 
+def test_partial_and_interleaved_quotes_link(spark):
+    # Made-up mail thread.
+    talk = [(0, "The box is red.\nIt is old.\n\nWho has the key?"), (1, "Nice weather."), (2, "> who has the\n> key?\nI do."),
+            (3, "> The box is red.\nNo, blue.\n> It is old.\nNo, new."), (4, ">> Nice weather.\n> Lost words.\nIndeed."),
+            (5, "> No, new.\nAre you sure?")]
+    found = quotation_threads.link_quotations(spark.createDataFrame(
+        [(1, turn, "user", text) for turn, text in talk], "conv_id long, turn int, role string, text string"))
+    assert {r["turn"]: r["reply_to"] for r in found.collect()} == {0: None, 1: None, 2: 0, 3: 0, 4: 1, 5: 3}
+
+
+def test_every_different_message_is_kept(spark):
+    # Made-up thread with two alternative replies, a message without a turn and one without a conversation.
+    talk = [(1, 0, "user", "Where?"), (1, 1, "bot", "> Where?\nHere."), (1, 1, "bot", "> Where?\nThere."),
+            (1, 2, "user", "> Here.\nThanks."), (1, None, "user", "> Where?\nLate."), (1, None, "user", None),
+            (None, 0, "user", "Alone."), (1, 0, "user", "Where?")]
+    found = quotation_threads.link_quotations(
+        spark.createDataFrame(talk, "conv_id long, turn long, role string, text string")).collect()
+    order = sorted((r["thread_order"], r["own_text"], r["reply_to"], r["depth"]) for r in found if r["conv_id"])
+    assert order == [(1, "Where?", None, 0), (2, "Here.", 0, 1), (3, "Thanks.", 1, 2), (4, "There.", 0, 1),
+                     (5, "", None, 0), (6, "Late.", None, 0)]
+    assert [r["own_text"] for r in found if r["conv_id"] is None] == ["Alone."]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
