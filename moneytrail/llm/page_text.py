@@ -23,10 +23,12 @@ TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>"
 RAW = {"script", "style", "noscript", "template", "textarea", "svg", "math", "iframe", "object", "title"}
 # Elements that hold menus, notices and other text around an article.
 AROUND = {"nav", "header", "footer", "aside", "form", "menu", "select", "button", "dialog", "figcaption"}
+# Whole names only: a wrapper called "no-sidebar" or "has-comments" holds the article.
 AROUND_NAME = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*\b(ads?|advert\w*|banner|sponsor\w*|cookies?|consent|notice|"
+    r"(?:class|id|role)\s*=\s*[\"']?(?:[^\"'>]*\s)?(?:(?:site|page|main|post|top)-)?"
+    r"(?:ads?|advert\w*|banner|sponsor\w*|cookies?|consent|notice|"
     r"sidebar|comments?|replies|share|social|promo|newsletter|menu|nav\w*|breadcrumbs?|related|popup|"
-    r"footer|header|complementary)\b", re.I)
+    r"footer|header|complementary)(?:-(?:area|bar|block|box|container|list|section|wrapper))?(?=[\"'\s>/]|\Z)", re.I)
 ARTICLE = {"article", "main"}
 # Elements that flow with the text around them; all others begin and end blocks.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font",
@@ -40,6 +42,8 @@ le la les de des du un une et est en que qui dans pour pas sur avec au aux ce il
 der die das und ist ein eine in den von zu mit sich auf für nicht im dem des auch es an als er sie
 el los las del y es en que por con para una se no su al lo como más pero sus o
 """.split())
+# Characters under which a block alone is undecided.
+SHORT = 70
 
 
 class Block(NamedTuple):
@@ -108,7 +112,7 @@ def blocks(html: str) -> list[Block]:
     return found
 
 
-def judge(block: Block, short: int = 70, stop_share: float = 0.2, link_share: float = 0.5) -> bool | None:
+def judge(block: Block, short: int = SHORT, stop_share: float = 0.2, link_share: float = 0.5) -> bool | None:
     """First pass: True for article text, False for text around it, None where a block alone can't tell.
 
     ``short``: characters under which a block is undecided. ``stop_share``:
@@ -130,13 +134,18 @@ def main_text(html: str | None) -> str:
     Second pass: an undecided block takes the label of the nearest decided
     block of the same element kind (inside or outside an article element), of
     the next one at equal distance. Without any, blocks inside an article are
-    kept and others aren't.
+    kept and others aren't. Where stop words find no text, as in languages
+    without a list, length and links alone decide.
     """
     found = blocks(html or "")
     labels = [judge(b) for b in found]
     kept = []
     for inside in (True, False):
         own = [k for k, b in enumerate(found) if b.article == inside and not b.around]
+        if not any(labels[k] for k in own):
+            for k in own:
+                # In bytes, as a character of Chinese says more than one of English.
+                labels[k] = True if labels[k] is None and len(found[k].text.encode()) >= SHORT else labels[k]
         before, nearest = None, {}
         for k in own:
             before = k if labels[k] is not None else before

@@ -227,6 +227,18 @@ def test_page_text_keeps_short_paragraphs_of_the_article():
     assert page_text.main_text(None) == page_text.main_text("") == page_text.main_text("<p") == ""
 
 
+def test_page_text_of_other_languages_and_layout_names():
+    menu = "<div><a href='/'>Новости</a> <a href='/s'>Спорт</a></div>"
+    for text in ("Вчера вечером в городе открылась новая библиотека, и жители пришли посмотреть на неё.",
+                 "昨天晚上,城里新的图书馆开放了,许多居民前来参观,并借走了第一批书籍。"):
+        assert page_text.main_text(f"<body>{menu}<div><p>{text}</p></div></body>") == text
+    text = "The end of the story is that it was in the house and on the roof for all to see."
+    for name in ("content no-sidebar", "post has-comments"):
+        assert page_text.main_text(f"<div class='{name}'><p>{text}</p></div>") == text
+    for name in ("sidebar", "wide site-footer", "comments-section"):
+        assert page_text.main_text(f"<div class='{name}'><p>{text}</p></div>") == ""
+
+
 def test_quotations_link_replies(spark):
     # Made-up mail thread: turn 3 answers turn 1 though turn 2 lies between, and quotes two levels.
     talk = [(1, 0, "user", "Where is it?"), (1, 1, "other", "> Where is\n> it?\nIn the box."), (1, 2, "user", "Thanks."),
