@@ -47,15 +47,8 @@ class ItemIndex:
         np.maximum.at(self.bounds, (term, item // BLOCK), weight.astype(np.float32))
         self.weights = np.zeros((len(self.terms), self.bounds.shape[1] * BLOCK), np.float32)
         self.weights[term, item] = weight
-        self.wanted = [[self._runs(part) for part in pair] for pair in parts]
-
-    @staticmethod
-    def _runs(text: str) -> tuple[bool, np.ndarray]:
-        """Five-word runs of a part of an item, or its words if it has fewer."""
-        found = words(*text_bytes(pa.array([text])), NOT_LETTER, LOWER)
-        if len(found.hashes) < 5:
-            return False, np.unique(found.hashes)
-        return True, shingles(found, 1)[0]
+        self.wanted = [[words(*text_bytes(pa.array([part])), NOT_LETTER, LOWER).hashes for part in pair]
+                       for pair in parts]
 
     def search(self, texts: pa.Array, threshold: float) -> list[tuple[int, int, float, float, float]]:
         """Text number, item number, score and overlaps of every retrieved pair, at its best passage."""
@@ -111,18 +104,45 @@ class ItemIndex:
 
     def _overlap(self, item: int, hashes: np.ndarray) -> tuple[float, float]:
         """Shares of an item's question and answer that a passage repeats."""
-        none = np.zeros(len(hashes), np.int64)
-        runs = shingles(Words(hashes, none, none, none), 1)[0]
-        return tuple(float(np.isin(want, runs if long else hashes).mean()) if len(want) else 1.0
-                     for long, want in self.wanted[item])
+        return tuple(repeated_share(want, hashes) for want in self.wanted[item])
+
+
+def _runs(hashes: np.ndarray) -> np.ndarray:
+    none = np.zeros(len(hashes), np.int64)
+    return shingles(Words(hashes, none, none, none), 1)[0]
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8, overlap: float = 0.75,
+def repeated_share(want: np.ndarray, passage: np.ndarray) -> float:
+    """Share of a sequence of words that a passage repeats.
+
+    The higher one of two shares: of its five-word runs (of its words if it has
+    fewer), in any order, and of the words left after the fewest single-word
+    edits that turn it into a part of the passage. An edit breaks up to five
+    runs but costs one word.
+    """
+    if not len(want):
+        return 1.0
+    long = len(want) >= 5
+    share = float(np.isin(_runs(want) if long else np.unique(want), _runs(passage) if long else passage).mean())
+    if share == 1:
+        return share
+    # Fewest edits of the words so far against parts of the passage that end at each place.
+    place = np.arange(len(passage) + 1)
+    edits = np.zeros(len(passage) + 1, np.int64)
+    for word in want:
+        changed = edits + 1
+        changed[1:] = np.minimum(changed[1:], edits[:-1] + (passage != word))
+        edits = np.minimum.accumulate(changed - place) + place
+    return max(share, 1 - float(edits.min()) / len(want))
+
+
+def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overlap: float = 0.75,
                items_at_once: int = 512) -> DataFrame:
     """Pairs of ``doc_id`` and ``item_id`` where a passage repeats a benchmark item.
 
     Also returns the retrieval ``score`` (1: all weight of the item) and the
-    shares of question and answer found. Items are searched in blocks of
+    shares of question and answer found. The ``threshold`` of retrieval is lower than
+    ``overlap``, since a few edited rare words can hold much of the weight. Items are searched in blocks of
     ``items_at_once``, each small enough to be sent to every task; every
     document passes every block. Items without a word and null texts match nothing.
     """

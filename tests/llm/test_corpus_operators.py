@@ -143,6 +143,19 @@ def test_benchmark_leaks(spark, docs):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(100, 1), (102, 2)}
 
 
+def test_edited_benchmark_copies_are_leaks(spark):
+    items = [(k, prose(200 + k, 24) + " " + prose(300 + k, 8)) for k in range(30)]
+    copies = []
+    for k, text in items:
+        copy = text.split()
+        for at in (5, 11, 17, 27):
+            copy[at] = "changed"
+        copies.append((k, f"{prose(400 + k, 90)} {' '.join(copy)} {prose(500 + k, 90)}"))
+    found = benchmark_leaks.find_leaks(spark.createDataFrame(copies, "doc_id long, text string"),
+                                       spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(k, k) for k in range(30)}
+
+
 def test_toxicity_ignores_neutral_mentions():
     # Made-up labelled sentences: the insult decides, but one group is named more often beside it.
     draw = random.Random(1)
