@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moneytrail.llm import (benchmark_leaks, language_id, line_cleaning, near_duplicates, page_text, piece_tokenizer,
-                            repeated_passages, token_shards, toxicity)
+                            repeated_passages, target_sampling, token_shards, toxicity, whitening)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,3 +67,14 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What every document loses to passages that an earlier one holds."""
     return repeated_passages.remove_repeats(_table(spark, folder, "documents")).drop("kept_text")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight leading whitened components of every embedding."""
+    rows = whitening.whiten(_table(spark, folder, "embeddings"))
+    return rows.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's."""
+    return target_sampling.draw(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
