@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from dataclasses import replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,8 @@ from moneytrail.plans import screening as S
 from moneytrail.plans import sketches as K
 from moneytrail.plans import views as V
 from moneytrail.session import input_fingerprint, storage_path
-from moneytrail.sources.tables import input_paths, read_inputs
+from moneytrail.sources.csv_feed import read_feed_csv, write_feed_csv
+from moneytrail.sources.tables import RawInputs, input_paths, read_feed, read_inputs
 
 # Default arguments of the customer-facing queries.
 DEPOSIT_ACCOUNTS = ["100000000", "10E3779B1", "740000000"]
@@ -57,13 +59,17 @@ def ledger_path(spark: SparkSession, folder: str) -> str:
 
 
 def load(spark: SparkSession, folder: str, path: str) -> None:
-    """Build the ledger of ``folder`` and store it at ``path`` (overwrite).
+    """Build the ledger of ``folder`` and store it at ``path`` (overwrite)."""
+    load_inputs(spark, read_inputs(spark, folder), path)
+
+
+def load_inputs(spark: SparkSession, raw: RawInputs, path: str) -> None:
+    """Build the ledger of raw inputs, however they were read, and store it at ``path``.
 
     The validated lines, the parsed attempts, the numbered transactions and
     the links are each computed once and kept on the executors while the
     tables are written, then released.
     """
-    raw = read_inputs(spark, folder)
     I.require_rows(raw.feed, "the transfer feed")
     staged = L.stage(raw)
     classified = staged.classified.persist(StorageLevel.MEMORY_AND_DISK)
@@ -177,6 +183,25 @@ def ledger_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return _tx(spark, folder)
 
 
+def csv_feed_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed as CSV files, read back and loaded: every record with its reject reason or transaction id.
+
+    Shows that delivery as CSV loses nothing: fields come back byte for byte,
+    and the ledger loaded from the files has the ids of one loaded directly.
+    """
+    raw = read_inputs(spark, folder)
+    I.require_rows(raw.feed, "the transfer feed")
+    base = storage_path(spark, "csv-feed", uuid.uuid4().hex[:12])
+    write_feed_csv(I.distinct_lines(raw.feed), base + "/files")
+    read_feed_csv(spark, base + "/files").write.parquet(base + "/lines")
+    feed = read_feed(spark, base + "/lines")
+    load_inputs(spark, replace(raw, feed=feed), base + "/ledger")
+    ledger = L.read_ledger(spark, base + "/ledger")
+    outcome = ledger.transaction_source.unionByName(ledger.rejected_line, allowMissingColumns=True)
+    return (feed.join(outcome, ["feed_file", "line_no"], "left")
+            .select(*feed.columns, "reject_reason", "transaction_id"))
+
+
 # ---- attempts file ---------------------------------------------------------
 
 def parse_pattern_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -209,6 +209,17 @@ SELECT feed_file, line_no,
 FROM feed_line
 """
 
+CSV_FEED_ROUNDTRIP_SQL = """
+SELECT feed_file, 1 + row_number() OVER (PARTITION BY feed_file ORDER BY line_no) AS line_no,
+    timestamp, source_bank, source_account, dest_bank, dest_account, amount_received,
+    currency_received, amount_sent, currency_sent, form_of_payment, is_laundering,
+    CASE WHEN is_laundering IS NOT NULL THEN extra_field END AS extra_field,
+    reject_reason, transaction_id
+FROM feed_line
+LEFT JOIN (SELECT feed_file, line_no, reject_reason FROM rejected_line) USING (feed_file, line_no)
+LEFT JOIN (SELECT feed_file, line_no, transaction_id FROM accepted) USING (feed_file, line_no)
+"""
+
 INGEST_REJECTS_SQL = "SELECT feed_file, line_no, reject_reason FROM rejected_line"
 
 INGEST_NORMALIZE_SQL = """

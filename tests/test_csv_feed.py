@@ -8,9 +8,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from moneytrail.functions.parsing import csv_fields
 from moneytrail.plans import ingest as I
-from moneytrail.sources.csv_feed import read_feed_csv
+from moneytrail.sources.csv_feed import read_feed_csv, write_feed_csv
+from moneytrail.sources.tables import FEED_SCHEMA
 
 HEADER = "Timestamp,From Bank,Account,To Bank,Account,Amount Received,Receiving Currency," \
          "Amount Paid,Payment Currency,Payment Format,Is Laundering"
@@ -51,3 +54,38 @@ def test_long_quoted_fields(spark):
     rows = spark.createDataFrame([(f'x,,"{memo}",', ), ("", ), ('"a,b",c"d', )], "line string")
     found = [r[0] for r in rows.select(csv_fields(rows["line"])).collect()]
     assert found == [["x", "", memo.replace('""', '"'), ""], [""], ["a,b", 'c"d']]
+
+
+def test_every_field_survives_csv_files_also_over_splits(spark):
+    """Fields with quotes, commas and line breaks come back, wherever Spark splits the file."""
+    memos = ["plain", "a,b", 'say "hi"', "two\nlines", "\n\n", '"', '""\n,"', "ends\r", "\r\n", "", None, " padded\t"]
+    lines = [(f"trans_2022090{day}.csv", 2 + k, "2022/9/1 4:05", "010", "A1", "10", "A2", " 1", "Euro", memo or "", "Euro",
+              "", "0" if k % 5 else None, memo if k % 5 else None)
+             for day in (1, 2) for k, memo in enumerate(memos * 9)]
+    folder = tempfile.mkdtemp(prefix="feed-") + "/files"
+    write_feed_csv(spark.createDataFrame(lines, FEED_SCHEMA).repartition(5), folder)
+    files = [f for _, _, names in os.walk(folder) for f in names if f.endswith(".txt")]
+    assert len(files) == 2
+    for size in ("134217728", "700", "64"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            found = sorted(tuple(r) for r in read_feed_csv(spark, folder).collect())
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        assert [r[:2] for r in found] == [r[:2] for r in sorted(lines, key=lambda r: r[:2])]
+        assert set(map(repr, found)) == set(map(repr, lines))
+
+
+def test_missing_and_empty_files_are_errors(spark):
+    folder = tempfile.mkdtemp(prefix="feed-")
+    with pytest.raises(Exception, match="(?i)path"):
+        read_feed_csv(spark, folder + "/absent")
+    with open(os.path.join(folder, "a.csv"), "w") as fh:
+        fh.write(HEADER + "\n")
+    with pytest.raises(ValueError, match="no feed lines"):
+        read_feed_csv(spark, folder)
+    with open(os.path.join(folder, "a.csv"), "a") as fh:
+        fh.write(LINES[0])
+    open(os.path.join(folder, "b.csv"), "w").close()
+    with pytest.raises(ValueError, match="empty feed file"):
+        read_feed_csv(spark, folder)
