@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moneytrail.plans import activity as A
+from moneytrail.plans import bursts as B
 from moneytrail.plans import detectors as D
 from moneytrail.plans import ingest as I
 from moneytrail.plans import learning as ML
@@ -376,6 +377,10 @@ def odd_hours(spark: SparkSession, folder: str) -> DataFrame:
     return D.odd_hours(_tx(spark, folder))
 
 
+def rolling_burst_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return B.rolling_burst_alerts(_tx(spark, folder))
+
+
 def account_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     return D.risk_scores(stored_ledger(spark, folder))
 
@@ -394,6 +399,10 @@ def laundering_networks(spark: SparkSession, folder: str) -> DataFrame:
     return N.laundering_networks(_tx(spark, folder))
 
 
+def layering_chains(spark: SparkSession, folder: str) -> DataFrame:
+    return N.layering_chains(_tx(spark, folder))
+
+
 def long_cycles(spark: SparkSession, folder: str) -> DataFrame:
     return N.long_cycles(_tx(spark, folder))
 

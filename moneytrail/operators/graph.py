@@ -42,6 +42,24 @@ def forward_reach(edges: DataFrame, seeds: DataFrame, hops: int) -> DataFrame:
     return reached.select("vertex", F.col("distance").cast("int"))
 
 
+def longest_walks(edges: DataFrame) -> DataFrame:
+    """Per vertex of an acyclic graph, the vertices of the longest path that ends with it.
+
+    Round ``d`` keeps the edges whose source ends a path of ``d`` vertices.
+    These sets only shrink, so a vertex's number is that of the last round
+    that reaches it, and later rounds handle only the longest paths' edges.
+    """
+    left = _cut(edges.select("src", "dst").distinct())
+    reached = left.select("src").union(left.select("dst")).toDF("vertex").distinct().withColumn("length", F.lit(1))
+    length = 1
+    while not left.isEmpty():
+        length += 1
+        ends = left.select(F.col("dst").alias("vertex")).distinct()
+        reached = reached.unionByName(ends.withColumn("length", F.lit(length)))
+        left = _cut(left.join(ends, left["src"] == ends["vertex"], "left_semi"))
+    return reached.groupBy("vertex").agg(F.max("length").cast("long").alias("length"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Smallest vertex id of each vertex's undirected component.
 

@@ -12,6 +12,8 @@ Amounts are compared only within one currency and never converted.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -198,20 +200,32 @@ def unusual_exchange_rates(ledger: Ledger, tolerance_pct: int = 20) -> DataFrame
 
 
 def rapid_movement(tx: DataFrame, within: str = "6 hours", min_pct: int = 80) -> DataFrame:
-    """Money passed on (80-100% of it, same currency) soon after it arrived."""
+    """Money passed on (80-100% of it, same currency) soon after it arrived.
+
+    Amounts are cut into bands as wide as the least share on a log scale, so
+    a receipt only meets payments of its own band and the next lower one.
+    """
     span = interval_seconds(within)
     base = tx.where(non_self())
+    # A little wider than the share, so rounding can't move a pair two bands apart.
+    width = -math.log(min(max(min_pct, 1), 99) / 100) * (1 + 1e-9)
+
+    def band(amount: str) -> F.Column:
+        """Band of an amount above 0; payments of nothing have a band of their own."""
+        value = F.col(amount).cast("double")
+        return F.when(value > 0, F.floor(F.log(value) / width)).otherwise(F.lit(-1_000_000))
     ins = base.select(F.col("transaction_id").alias("in_transaction_id"),
                       F.col("dest_account").alias("i_account"),
                       F.col("currency_received").alias("i_currency"),
                       F.col("amount_received").alias("amount_in"),
-                      F.col("timestamp").alias("i_time"))
+                      F.col("timestamp").alias("i_time"),
+                      F.explode(F.array(band("amount_received"), band("amount_received") - 1)).alias("i_band"))
     outs = base.select(F.col("transaction_id").alias("out_transaction_id"),
                        F.col("source_account").alias("o_account"),
                        F.col("currency_sent").alias("o_currency"),
                        F.col("amount_sent").alias("amount_out"),
-                       F.col("timestamp").alias("o_time"))
-    pairs = bucketed_pairs(ins, outs, [("i_account", "o_account"), ("i_currency", "o_currency")],
+                       F.col("timestamp").alias("o_time"), band("amount_sent").alias("o_band"))
+    pairs = bucketed_pairs(ins, outs, [("i_account", "o_account"), ("i_currency", "o_currency"), ("i_band", "o_band")],
                            "i_time", "o_time", span)
     whole = ((F.col("amount_out") * 100 >= F.col("amount_in") * F.lit(min_pct))
              & (F.col("amount_out") <= F.col("amount_in")))
