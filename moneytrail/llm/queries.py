@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moneytrail.llm import (benchmark_leaks, language_id, line_cleaning, near_duplicates, page_text, piece_tokenizer,
-                            repeated_passages, target_sampling, token_shards, toxicity, whitening)
+                            repeated_passages, repeated_word_runs, target_sampling, token_shards, toxicity, whitening)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +78,8 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A tenth of the documents, drawn by how much their words resemble the benchmark's."""
     return target_sampling.draw(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def repeated_word_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses to runs of 13 words that an earlier one holds."""
+    return repeated_word_runs.remove_repeats(_table(spark, folder, "documents")).drop("kept_text")
