@@ -1,71 +1,51 @@
 """Removal of byte passages that an earlier document already holds.
 
-A suffix array of a whole corpus fits no task, so texts are first dealt out by
-content: every 50-byte string has one anchor, the least hash of its short
-grams, and equal strings have equal anchors. Strings around anchors that occur
-in one document only can't repeat. The others meet in the partition of their
-anchor, where intervals of a Burrows-Wheeler transform are expanded backwards,
-breadth first, which yields common prefixes by increasing length up to the
-least length that counts.
+A suffix array of a whole corpus fits no task, so only strings that may repeat
+meet, dealt out by content (see ``shared_strings``). There intervals of a
+Burrows-Wheeler transform are expanded backwards, breadth first, which yields
+common prefixes by increasing length up to the least length that counts.
 """
 
 from __future__ import annotations
 
 import hashlib
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moneytrail.llm.text_arrays import BYTE_CODES, GOLDEN, map_slices, mix, text_bytes
+from moneytrail.llm.shared_strings import places, repeated_spans
+from moneytrail.llm.text_arrays import BYTE_CODES, map_slices, text_bytes
 
-# Bytes of the grams that anchors are chosen from, and of text that one transform covers.
+# Bytes of the grams that anchors are chosen from.
 GRAM = 16
-BLOCK_BYTES = 1 << 21
-
-
-def anchors(data: np.ndarray, offsets: np.ndarray, least: int = 50) -> tuple[np.ndarray, ...]:
-    """Runs of starting places of ``least``-byte strings with one anchor: text number, place, count, anchor."""
-    none = np.zeros(0, np.int64)
-    if len(data) < least:
-        return none, none, none, none
-    grams, size, factor = BYTE_CODES[data], 1, GOLDEN
-    with np.errstate(over="ignore"):
-        while size < GRAM:
-            grams = grams[:-size] * factor + grams[size:]
-            size, factor = 2 * size, factor * factor
-    low, size, width = mix(grams), 1, least - GRAM + 1
-    while 2 * size <= width:
-        low = np.minimum(low[:-size], low[size:])
-        size *= 2
-    low = np.minimum(low[:len(low) - (width - size)], low[width - size:])
-    doc = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(low)]
-    whole = np.arange(len(low)) + least <= offsets[doc + 1]
-    new = np.r_[True, (low[1:] != low[:-1]) | (doc[1:] != doc[:-1]) | ~whole[:-1]]
-    start = np.flatnonzero(new & whole)
-    ends = np.flatnonzero(np.r_[(new[1:] | ~whole[1:]), True] & whole) + 1
-    return doc[start], start - offsets[doc[start]], ends - start, low[start].view(np.int64)
-
-
-def suffix_order(text: np.ndarray) -> np.ndarray:
-    """Starting places of all suffixes in order, by doubling the length they're sorted to."""
+
+
+def suffix_order(text: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Starting places of all suffixes, in order of their first ``least`` values or more.
+
+    Each pass joins the ranks of as many neighbours as fit one number. Also
+    returned are the ranks of the pass before the last, and the number of
+    values that they cover.
+    """
     n = len(text)
-    padded = np.concatenate([text, np.zeros(8, text.dtype)]).astype(np.int64)
-    key, reach = np.zeros(n, np.int64), 7
-    for k in range(reach):
-        key = key << 9 | padded[k:n + k]
+    key, reach, joined, bits = text.astype(np.int64), 1, 7, 9
     while True:
-        order = np.argsort(key, kind="stable")
+        ranks, known = key, reach
+        whole = np.concatenate([key, np.zeros(joined * reach, np.int64)])
+        key = np.zeros(n, np.int64)
+        for k in range(joined):
+            key = key << bits | whole[k * reach:k * reach + n]
+        reach *= joined
+        order = np.argsort(key)
         ranked = key[order]
-        rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(np.r_[1, ranked[1:] != ranked[:-1]])
-        if rank[order[-1]] == n:
-            return order
-        key = rank * (n + 1)
-        key[:-reach or None] += rank[reach:] if reach < n else 0
-        reach *= 2
+        new = np.r_[True, ranked[1:] != ranked[:-1]]
+        if reach >= least or new.all():
+            return order, ranks, known
+        key[order] = np.cumsum(new)
+        bits = n.bit_length()
+        joined = max(2, 63 // bits)
 
 
 def equal_strings(text: np.ndarray, least: int) -> np.ndarray:
@@ -73,109 +53,43 @@ def equal_strings(text: np.ndarray, least: int) -> np.ndarray:
 
     ``text`` ends in a value that is its only least one. Level by level,
     neighbours in the suffix order are told apart whose common prefix has just
-    that length: they begin differently, or the rest of them, one step on in
-    the transform, was told apart a level before. Longer prefixes aren't resolved.
+    that length: the rest of them, one step on in the transform, was told apart
+    a level before. The first levels are known from sorting; prefixes longer
+    than ``least`` aren't resolved.
     """
-    order = suffix_order(text)
+    order, ranks, known = suffix_order(text, least)
     transform = text[order - 1]
-    onward = np.argsort(transform, kind="stable")
-    first = np.sort(transform)
+    onward = np.argsort(transform, kind="stable").astype(np.int32)
+    first = ranks[order]
     apart = np.r_[True, first[1:] != first[:-1]]
     open_pairs = np.flatnonzero(~apart)
-    for _ in range(least - 1):
-        interval = np.cumsum(apart)
-        split = interval[onward[open_pairs]] != interval[onward[open_pairs - 1]]
+    left, right = onward[open_pairs - 1], onward[open_pairs]
+    for _ in range(least - known):
+        interval = np.cumsum(apart, dtype=np.int32)
+        split = interval[left] != interval[right]
         apart[open_pairs[split]] = True
-        open_pairs = open_pairs[~split]
+        open_pairs, left, right = open_pairs[~split], left[~split], right[~split]
     out = np.empty(len(text), np.int64)
     out[order] = np.cumsum(apart)
     return out
 
 
-def _resolve(least: int):
-    """Spans of later documents whose strings begin in earlier ones, per partition of anchors."""
-    def settle(bodies: list[tuple[bytes, int, int]], out: list) -> None:
-        joined = np.frombuffer(b"".join(b for b, _, _ in bodies), np.uint8).astype(np.int16) + 2
-        size = np.array([len(b) for b, _, _ in bodies])
-        text = np.insert(joined, np.cumsum(size), 1)
-        text = np.append(text, np.int16(0))
-        same = equal_strings(text, least)
-        begin = np.cumsum(size + 1) - size - 1
+def _read(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    data, offsets = text_bytes(column)
+    return data, BYTE_CODES[data], offsets
+
+
+def _index(least: int):
+    """Which ``least``-byte strings begin in a smaller document, by the transform of all strings of a block."""
+    def covered(values: np.ndarray, size: np.ndarray, doc: np.ndarray, _: np.ndarray) -> np.ndarray:
+        text = np.append(np.insert(values.astype(np.int16) + 2, np.cumsum(size), 1), np.int16(0))
         count = size - least + 1
-        place = np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
-        owner = np.repeat(np.array([d for _, d, _ in bodies]), count)
+        same = equal_strings(text, least)[places(np.cumsum(size + 1) - size - 1, count)]
+        owner = np.repeat(doc, count)
         first = np.full(same.max() + 1, np.iinfo(np.int64).max)
-        np.minimum.at(first, same[place], owner)
-        hit = np.flatnonzero(first[same[place]] < owner)
-        which = np.repeat(np.arange(len(bodies)), count)[hit]
-        cut = np.r_[True, (np.diff(hit) != 1) | (np.diff(which) != 0)] if len(hit) else np.zeros(0, bool)
-        opens = np.flatnonzero(cut)
-        closes = np.r_[opens[1:], len(hit)] - 1
-        for a, b in zip(opens, closes):
-            _, doc, at = bodies[which[a]]
-            begin_at = at + int(place[hit[a]] - begin[which[a]])
-            out.append((doc, begin_at, begin_at + int(hit[b] - hit[a]) + least))
-
-    def run(batches):
-        rows = (row for batch in batches for row in zip(*[c.to_pylist() for c in batch.columns]))
-        bodies, held, out = [], 0, []
-
-        def flush():
-            made = pa.RecordBatch.from_arrays(
-                [pa.array([r[k] for r in out], pa.int64()) for k in range(3)], ["doc_id", "start", "stop"])
-            out.clear()
-            return made
-        for _, group in groupby(rows, lambda r: r[0]):
-            own = []
-            for body, same in groupby(group, lambda r: r[1]):
-                _, _, first, at = next(same)
-                own.append((body, first, at))
-                # Copies of a string in later documents go whole.
-                out += [(d, a, a + len(body)) for _, _, d, a in same if d > first]
-            if len(own) > 1:
-                bodies += own
-                held += sum(len(b) for b, _, _ in own)
-            if held > BLOCK_BYTES:
-                settle(bodies, out)
-                bodies, held = [], 0
-            if len(out) > 50_000:
-                yield flush()
-        if bodies:
-            settle(bodies, out)
-        yield flush()
-    return run
-
-
-def repeated_spans(docs: DataFrame, least: int = 50) -> DataFrame:
-    """``doc_id``, ``start``, ``stop``: bytes in strings of ``least`` that begin in a smaller ``doc_id`` too.
-
-    Spans of a document may touch or overlap.
-    """
-    def find(batch: pa.RecordBatch) -> pa.RecordBatch:
-        doc, at, count, anchor = anchors(*text_bytes(batch.column("text")), least)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(anchor), batch.column("doc_id").take(pa.array(doc)), pa.array(at.astype(np.int32)),
-             pa.array(count.astype(np.int32))], ["anchor", "doc_id", "at", "n"])
-
-    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        data, offsets = text_bytes(batch.column("text"))
-        raw = data.tobytes()
-        rows = [(r["anchor"], raw[o + r["at"]:o + r["at"] + r["n"] + least - 1], d, r["at"])
-                for o, d, found in zip(offsets.tolist(), batch.column("doc_id").to_pylist(),
-                                       batch.column("found").to_pylist()) for r in found]
-        kinds = (pa.int64(), pa.binary(), pa.int64(), pa.int64())
-        return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)],
-                                          ["anchor", "body", "doc_id", "at"])
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    same = Window.partitionBy("anchor")
-    shared = (texts.mapInArrow(map_slices("text", find), "anchor long, doc_id long, at int, n int")
-              .withColumn("_low", F.min("doc_id").over(same)).withColumn("_high", F.max("doc_id").over(same))
-              .where("_low < _high"))
-    found = shared.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "at", "n")).alias("found"))
-    bodies = (texts.join(found, "doc_id").select("doc_id", "text", "found")
-              .mapInArrow(map_slices("text", cut), "anchor long, body binary, doc_id long, at long"))
-    return (bodies.repartition("anchor").sortWithinPartitions("anchor", "body", "doc_id", "at")
-            .mapInArrow(_resolve(least), "doc_id long, start long, stop long"))
+        np.minimum.at(first, same, owner)
+        return first[same] < owner
+    return covered
 
 
 def remove_repeats(docs: DataFrame, least: int = 50) -> DataFrame:
@@ -184,8 +98,11 @@ def remove_repeats(docs: DataFrame, least: int = 50) -> DataFrame:
     Returns doc_id, n_bytes, n_removed, n_spans, kept_sha256 (of the remaining
     bytes) and kept_text, the remaining text with characters that lost only
     some of their bytes kept whole. Null and empty texts have no bytes;
-    strings never reach over two documents. ``doc_id`` must be unique.
+    strings never reach over two documents. ``doc_id`` must be a unique whole
+    number and not null. Other columns are ignored.
     """
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
+
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         data, offsets = text_bytes(batch.column("text"))
         rows = []
@@ -210,9 +127,8 @@ def remove_repeats(docs: DataFrame, least: int = 50) -> DataFrame:
         return pa.RecordBatch.from_arrays(
             [batch.column("doc_id")] + [pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)],
             ["doc_id", *names])
-    spans = (repeated_spans(docs, least).groupBy("doc_id")
-             .agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").join(spans, "doc_id", "left").mapInArrow(
-        map_slices("text", work), (f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, "
+    spans = (repeated_spans(texts, least, GRAM, _read, _index(least), "u1", lambda units: BYTE_CODES[units])
+             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
+    return texts.join(spans, "doc_id", "left").mapInArrow(
+        map_slices("text", work), ("doc_id long, n_bytes long, n_removed long, n_spans long, "
                                    "kept_sha256 string, kept_text string"))
