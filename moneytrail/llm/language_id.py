@@ -8,7 +8,6 @@ with numpy by backpropagation through time.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 import numpy as np
@@ -21,7 +20,6 @@ from moneytrail.llm.text_arrays import map_slices, text_bytes
 # Texts are read in stretches of this many bytes, all of a batch side by side.
 STRETCH = 48
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -113,19 +111,22 @@ class LanguageModel:
         chance = np.exp(total / np.maximum(size, 1)[:, None])
         chance /= chance.sum(1, keepdims=True)
         best = chance.argmax(1)
-        found = [self.languages[k] if LETTER.search(t or "") else UNDETERMINED
+        found = [self.languages[k] if any(map(str.isalpha, t or "")) else UNDETERMINED
                  for k, t in zip(best, texts.to_pylist())]
         return found, np.where([x == UNDETERMINED for x in found], 0.0, chance[np.arange(len(best)), best])
 
 
 def fit(texts: Sequence[str], languages: Sequence[str], steps: int = 300, width: int = 256,
         rate: float = 0.02, seed: int = 7) -> LanguageModel:
-    """Train on stretches drawn at random from whole texts, each language as often as any other."""
-    names = sorted(set(languages)) or [UNDETERMINED]
+    """Train on stretches drawn at random from whole texts, each language as often as any other.
+
+    Languages without any text are left out.
+    """
+    names = sorted({k for t, k in zip(texts, languages) if t}) or [UNDETERMINED]
     model, rng = LanguageModel(names), np.random.default_rng(seed)
     pools = [np.frombuffer(b"\n".join(t.encode() for t, k in zip(texts, languages) if k == name), np.uint8)
              for name in names]
-    if len(names) < 2 or min(map(len, pools)) == 0:
+    if len(names) < 2:
         return model
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in model.p.items()}
     for step in range(1, steps + 1):

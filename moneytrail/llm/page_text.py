@@ -20,9 +20,10 @@ from moneytrail.llm.text_arrays import map_slices
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>"
                    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
 # Elements whose content is never shown as text.
-RAW = {"script", "style", "noscript", "template", "textarea", "svg", "math", "iframe", "object", "title"}
+RAW = {"script", "style", "noscript", "template", "textarea", "svg", "iframe", "object", "title"}
+RAW_END = {name: re.compile(rf"</{name}(?:\s[^>]*)?>", re.I) for name in RAW}
 # Elements that hold menus, notices and other text around an article.
-AROUND = {"nav", "header", "footer", "aside", "form", "menu", "select", "button", "dialog", "figcaption"}
+AROUND = {"nav", "header", "footer", "aside", "form", "menu", "select", "button", "dialog"}
 # Whole names only: a wrapper called "no-sidebar" or "has-comments" holds the article.
 AROUND_NAME = re.compile(
     r"(?:class|id|role)\s*=\s*[\"']?(?:[^\"'>]*\s)?(?:(?:site|page|main|post|top)-)?"
@@ -33,7 +34,8 @@ ARTICLE = {"article", "main"}
 # Elements that flow with the text around them; all others begin and end blocks.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font",
           "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong",
-          "sub", "sup", "time", "tt", "u", "var", "wbr"}
+          "sub", "sup", "time", "tt", "u", "var", "wbr",
+          "math", "mfrac", "mi", "mn", "mo", "mroot", "mrow", "msqrt", "msub", "msubsup", "msup", "mtext"}
 VOID = {"br", "img", "wbr", "hr", "input", "meta", "link", "source", "area", "base", "col", "embed", "track"}
 # Common function words of English, French, German and Spanish.
 STOP_WORDS = frozenset("""
@@ -59,7 +61,7 @@ def blocks(html: str) -> list[Block]:
     parts: list[str] = []
     open_elements: list[tuple[str, bool, bool]] = []
     around = article = False
-    linked, link_from, at, raw = 0, None, 0, None
+    linked, link_from, at = 0, None, 0
 
     def close() -> None:
         nonlocal linked, link_from
@@ -71,11 +73,7 @@ def blocks(html: str) -> list[Block]:
         parts.clear()
         linked, link_from = 0, 0 if link_from is not None else None
 
-    for token in TOKEN.finditer(html):
-        if raw:
-            if token[1] and token[2].lower() == raw:
-                raw, at = None, token.end()
-            continue
+    while token := TOKEN.search(html, at):
         if token.start() > at:
             parts.append(html[at:token.start()])
         at = token.end()
@@ -89,10 +87,10 @@ def blocks(html: str) -> list[Block]:
                 linked += sum(map(len, parts[link_from:]))
             link_from = None if closing else len(parts)
         elif name in RAW and not closing:
-            end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at)
-            raw, at = name, len(html)
-            if end is None:
-                break
+            # Code may hold anything that looks like a tag, so the scan goes on after its end.
+            if not (name == "svg" and token[3].endswith("/")):
+                end = RAW_END[name].search(html, at)
+                at = end.end() if end else len(html)
         elif name not in INLINE:
             close()
             if closing:
@@ -106,8 +104,7 @@ def blocks(html: str) -> list[Block]:
                 article |= name in ARTICLE
                 around |= (name in AROUND and not (article and name == "header")) or bool(
                     AROUND_NAME.search(token[3]) and name not in ("html", "body"))
-    if not raw:
-        parts.append(html[at:])
+    parts.append(html[at:])
     close()
     return found
 

@@ -29,8 +29,9 @@ def suffix_order(text: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray,
     returned are the ranks of the pass before the last, and the number of
     values that they cover.
     """
-    n = len(text)
-    key, reach, joined, bits = text.astype(np.int64), 1, 7, 9
+    n, used = len(text), np.bincount(text) > 0
+    key, reach, bits = (np.cumsum(used) - 1)[text], 1, int(used.sum()).bit_length()
+    joined = 63 // bits
     while True:
         ranks, known = key, reach
         whole = np.concatenate([key, np.zeros(joined * reach, np.int64)])
