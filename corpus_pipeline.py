@@ -31,11 +31,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without passages that an earlier one holds; those left without text go."""
-    cleaned = repeated_passages.remove_repeats(docs).select("doc_id", "kept_text", "n_removed")
-    return (docs.drop("text", "n_chars").join(cleaned, "doc_id")
-            .where((F.col("n_removed") == 0) | (F.btrim("kept_text") != ""))
-            .withColumn("text", F.col("kept_text"))
-            .withColumn("n_chars", F.char_length("kept_text").cast("long")).select(docs.columns))
+    cleaned = repeated_passages.remove_repeats(docs)
+    new = {"text": cleaned["kept_text"], "n_chars": F.char_length(cleaned["kept_text"]).cast("long")}
+    return (docs.join(cleaned, docs["doc_id"] == cleaned["doc_id"])
+            .where((cleaned["n_removed"] == 0) | (F.btrim(cleaned["kept_text"]) != ""))
+            .select([new.get(c, docs[c]).alias(c) for c in docs.columns]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
