@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 
 from moneytrail.plans import activity as A
 from moneytrail.plans import bursts as B
+from moneytrail.plans import corrections as C
 from moneytrail.plans import detectors as D
 from moneytrail.plans import ingest as I
 from moneytrail.plans import learning as ML
+from moneytrail.plans import layers as Y
 from moneytrail.plans import ledger as L
 from moneytrail.plans import maintenance as M
 from moneytrail.plans import network as N
@@ -157,6 +159,14 @@ def dim_patterns(spark: SparkSession, folder: str) -> DataFrame:
     return stored_ledger(spark, folder).laundering_pattern
 
 
+def reject_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair rejected lines and append them to a ledger of their own, so the shared one stays as delivered."""
+    raw = read_inputs(spark, folder)
+    path = storage_path(spark, "ledger-recovered", uuid.uuid4().hex[:12])
+    load_inputs(spark, raw, path)
+    return C.recover_rejects(spark, path, raw)
+
+
 def account_bank_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return I.account_bank_conflicts(I.long_lines(_classified(spark, folder)))
 
@@ -214,6 +224,9 @@ def link_patterns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def link_pattern_attempts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the stored ledger's links and pattern ids in line with the attempts file; links per transaction."""
+    stored_ledger(spark, folder)
+    C.relink(spark, ledger_path(spark, folder), read_inputs(spark, folder).pattern_lines)
     ledger = stored_ledger(spark, folder)
     per = PT.smallest_links(ledger.transaction_pattern)
     return (ledger.financial_transaction.select("transaction_id", "is_laundering")
@@ -223,6 +236,10 @@ def link_pattern_attempts(spark: SparkSession, folder: str) -> DataFrame:
                     F.coalesce(F.col("link_count"), F.lit(0)).cast("long").alias("link_count")))
 
 
+def layered_stack_depth(spark: SparkSession, folder: str) -> DataFrame:
+    return Y.layered_stack_depth(_tx(spark, folder), PT.parse_pattern_files(read_inputs(spark, folder).pattern_lines))
+
+
 def pattern_attempt_summary(spark: SparkSession, folder: str) -> DataFrame:
     parsed = PT.parse_pattern_files(read_inputs(spark, folder).pattern_lines)
     return PT.pattern_attempt_summary(_tx(spark, folder), parsed)

@@ -9,7 +9,8 @@ Tables (all Parquet, each a folder under the ledger path):
 * ``transaction_pattern`` -- transaction_id, pattern_id links
 * ``transaction_source`` -- transaction_id, feed_file, line_no
 * ``rejected_line`` -- feed_file, line_no, reject_reason
-* ``load_batch`` -- load_batch, feed_file: which files each load committed
+* ``load_batch`` -- load_batch, feed_file: which files each load committed;
+  rows with a ``table_name`` say where corrected rows of a batch are stored
 
 Every table carries a ``load_batch`` partition column. A load writes its
 rows into its own partition and commits by appending to ``load_batch``
@@ -75,7 +76,10 @@ TABLE_SCHEMAS = {
                                    T.StructField("reject_reason", T.StringType())]),
 }
 BATCH_SCHEMA = T.StructType([T.StructField("load_batch", T.StringType()),
-                             T.StructField("feed_file", T.StringType())])
+                             T.StructField("feed_file", T.StringType()),
+                             T.StructField("table_name", T.StringType()),
+                             T.StructField("stored_as", T.StringType()),
+                             T.StructField("revised_at", T.LongType())])
 
 
 @dataclass
@@ -195,23 +199,60 @@ def commit_batch(spark: SparkSession, path: str, batch: str, files: DataFrame) -
      .parquet(_table_path(current_folder(spark, path), "load_batch")))
 
 
-def committed_batches(spark: SparkSession, path: str) -> DataFrame:
+def revise(spark: SparkSession, path: str, tables: dict[str, DataFrame], batches: DataFrame,
+           new_batch: str | None = None, files: DataFrame | None = None) -> None:
+    """Put new rows in place of those that some batches have in the given tables.
+
+    Each table has the ``load_batch`` of its rows; ``batches`` names all
+    batches that are replaced, also those left without rows. The new rows are
+    written beside the old ones. One commit file shows them to readers and,
+    if given, a ``new_batch`` that was written before, with its ``files``.
+    """
+    folder, mark = current_folder(spark, path), uuid.uuid4().hex[:12]
+    latest = _commits(spark, path).agg(F.max("revised_at")).first()[0] or 0
+    stored_as = F.concat("load_batch", F.lit(f".{mark}"))
+    commit = None
+    for name, df in tables.items():
+        (df.select(*[f.name for f in TABLE_SCHEMAS[name].fields], stored_as.alias("load_batch"))
+         .write.mode("append").partitionBy("load_batch").parquet(_table_path(folder, name)))
+        rows = batches.select("load_batch", F.lit(None).cast("string").alias("feed_file"),
+                              F.lit(name).alias("table_name"), stored_as.alias("stored_as"),
+                              F.lit(latest + 1).cast("long").alias("revised_at"))
+        commit = rows if commit is None else commit.unionByName(rows)
+    if new_batch:
+        commit = commit.unionByName(files.distinct().withColumn("load_batch", F.lit(new_batch)),
+                                    allowMissingColumns=True)
+    commit.repartition(1).write.mode("append").parquet(_table_path(folder, "load_batch"))
+
+
+def _commits(spark: SparkSession, path: str) -> DataFrame:
     bp = _table_path(current_folder(spark, path), "load_batch")
     if not path_exists(spark, bp):
         return spark.createDataFrame([], BATCH_SCHEMA)
     return spark.read.schema(BATCH_SCHEMA).parquet(bp)
 
 
-def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """One stored table, committed batches only, with its declared schema."""
+def committed_batches(spark: SparkSession, path: str) -> DataFrame:
+    return _commits(spark, path).where("table_name IS NULL").select("load_batch", "feed_file")
+
+
+def read_batches(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """One stored table, committed and latest rows only, with the ``load_batch`` of each row."""
     schema = T.StructType(TABLE_SCHEMAS[name].fields
                           + [T.StructField("load_batch", T.StringType())])
     tp = _table_path(current_folder(spark, path), name)
     if not path_exists(spark, tp):
-        return spark.createDataFrame([], TABLE_SCHEMAS[name])
-    df = spark.read.schema(schema).parquet(tp)
-    done = committed_batches(spark, path).select("load_batch").distinct()
-    return df.join(done, "load_batch", "left_semi").drop("load_batch")
+        return spark.createDataFrame([], schema)
+    own = F.col("table_name").isNull() | (F.col("table_name") == name)
+    where = (_commits(spark, path).where(own).groupBy("load_batch")
+             .agg(F.coalesce(F.max_by("stored_as", "revised_at"), "load_batch").alias("_stored_as")))
+    df = spark.read.schema(schema).parquet(tp).withColumnRenamed("load_batch", "_stored_as")
+    return df.join(where, "_stored_as").drop("_stored_as")
+
+
+def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """One stored table, committed and latest rows only, with its declared schema."""
+    return read_batches(spark, path, name).drop("load_batch")
 
 
 def read_ledger(spark: SparkSession, path: str) -> Ledger:
