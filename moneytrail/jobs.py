@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from moneytrail.plans import activity as A
 from moneytrail.plans import bursts as B
+from moneytrail.plans import coordination as G
 from moneytrail.plans import corrections as C
 from moneytrail.plans import detectors as D
+from moneytrail.plans import evidence as E
 from moneytrail.plans import ingest as I
 from moneytrail.plans import learning as ML
 from moneytrail.plans import layers as Y
@@ -28,6 +30,7 @@ from moneytrail.plans import ledger as L
 from moneytrail.plans import maintenance as M
 from moneytrail.plans import network as N
 from moneytrail.plans import patterns as PT
+from moneytrail.plans import profiles as O
 from moneytrail.plans import reports as R
 from moneytrail.plans import screening as S
 from moneytrail.plans import sketches as K
@@ -398,10 +401,28 @@ def rolling_burst_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return B.rolling_burst_alerts(_tx(spark, folder))
 
 
+def coordinated_senders(spark: SparkSession, folder: str) -> DataFrame:
+    return G.coordinated_senders(_tx(spark, folder))
+
+
+def alert_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the transactions behind every alert beside the ledger and return them."""
+    path = ledger_path(spark, folder) + f"/alert_evidence/{uuid.uuid4().hex[:12]}"
+    E.alert_evidence(stored_ledger(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def account_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     return D.risk_scores(stored_ledger(spark, folder))
 
 
+def account_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Store one profile per account, in buckets by account, and return them."""
+    name = f"account_profiles_{uuid.uuid4().hex[:12]}"
+    return O.store_by_account(spark, O.account_profiles(stored_ledger(spark, folder)), name,
+                              storage_path(spark, "profiles", name))
+
+
 def detector_precision(spark: SparkSession, folder: str) -> DataFrame:
     return D.detector_precision(stored_ledger(spark, folder))
 
