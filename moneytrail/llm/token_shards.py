@@ -8,9 +8,9 @@ with it, so any stretch of ids can be decoded without the rest.
 
 from __future__ import annotations
 
-import re
 import uuid
 import zlib
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,26 +19,57 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from moneytrail.llm.text_arrays import slices
+from moneytrail.llm.shared_strings import places
+from moneytrail.llm.text_arrays import BYTE_CODES, GOLDEN, SPACE_BYTES, U64, mix, slices, text_bytes
 from moneytrail.session import storage_path
 
 END = 0
 # Symbols from here on stand for pairs of others.
 FIRST_RULE = 1 << 17
-# Bytes of text in a shard, and words that a task remembers before it starts anew.
+# Bytes of text in a shard, and of distinct pieces that a task remembers before it starts anew.
 SHARD_BYTES = 1 << 22
-REMEMBERED = 400_000
-# Places where byte-level tokenizers always cut: before a single space, before and after a line feed.
-CUT = re.compile(r"(?<=\S)(?=[ \n]\S)|(?<=\S\n)(?=\S)")
+REMEMBERED_BYTES = 1 << 25
+# First bytes of the characters that include all white space beyond ASCII.
+MAYBE_WHITE = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 
 
-class WordEncoder:
-    """Encodes texts with a byte-level tokenizer, each distinct word once."""
+def pieces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Places where texts may be cut without changing their ids, with the start of each text that isn't empty.
+
+    Byte-level tokenizers always cut before white space that follows other
+    text, and after a line feed alone between two words. Next to characters
+    that might be white space beyond ASCII no cut is made.
+    """
+    solid = ~SPACE_BYTES[data]
+    # Whether the character that ends at a byte is surely no white space.
+    ends = solid.copy()
+    ends[1:] &= ~(MAYBE_WHITE[data[:-1]] & (data[1:] >= 0x80))
+    ends[2:] &= ~(MAYBE_WHITE[data[:-2]] & (data[2:] >= 0x80))
+    cut = np.zeros(len(data), bool)
+    cut[1:] = ends[:-1] & ((data[1:] == 32) | (data[1:] == 10))
+    cut[2:] |= ends[:-2] & (data[1:-1] == 10) & solid[2:] & ~MAYBE_WHITE[data[2:]]
+    first = offsets[:-1][np.diff(offsets) > 0]
+    # A line feed that begins a text follows nothing.
+    second = first[first + 1 < len(data)] + 1
+    cut[second] &= (data[second] == 32) | (data[second] == 10)
+    cut[first] = True
+    return np.flatnonzero(cut)
+
+
+class PieceEncoder:
+    """Encodes texts with a byte-level tokenizer, each distinct piece once.
+
+    Pieces are found by hash in a sorted table and compared byte by byte.
+    """
 
     def __init__(self, definition: str):
-        self.definition = definition
-        self.tokenizer, self.known = Tokenizer.from_str(definition), {}
-        self.tokenizer.encode_special_tokens = True
+        self.definition, self.tokenizer = definition, Tokenizer.from_str(definition)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes, self.ids, self.data = np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.uint8)
+        # Per hash: start and number of its ids, start and number of its bytes.
+        self.where = np.zeros((0, 4), np.int64)
 
     def __getstate__(self):
         return self.definition
@@ -46,16 +77,47 @@ class WordEncoder:
     def __setstate__(self, definition):
         self.__init__(definition)
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text, followed by the end id."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        known, split = self.known, [CUT.split(t) if t else [] for t in texts]
-        new = list({w for parts in split for w in parts if w not in known})
-        for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[w] = np.array(e.ids, np.int32).tobytes()
-        end = np.array([END], np.int32).tobytes()
-        return [np.frombuffer(b"".join([known[w] for w in parts]) + end, np.int32) for parts in split]
+    def _learn(self, hashes: np.ndarray, data: np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
+        raw = data.tobytes()
+        found = self.tokenizer.encode_batch_fast(
+            [raw[a:a + n].decode() for a, n in zip(start.tolist(), size.tolist())], add_special_tokens=False)
+        ids = [e.ids for e in found]
+        count = np.array([len(i) for i in ids], np.int64)
+        new = np.stack([len(self.ids) + np.cumsum(count) - count, count, len(self.data) + np.cumsum(size) - size, size], 1)
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.int32, int(count.sum()))])
+        self.data = np.concatenate([self.data, data[places(start, size)]])
+        self.hashes, self.where = np.concatenate([self.hashes, hashes]), np.concatenate([self.where, new])
+        order = np.argsort(self.hashes)
+        self.hashes, self.where = self.hashes[order], self.where[order]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, each followed by the end id, and their numbers (null: only the end id)."""
+        data, offsets = text_bytes(texts)
+        if len(self.data) > REMEMBERED_BYTES:
+            self._forget()
+        count, found = np.zeros(len(texts), np.int64), np.zeros(0, np.int32)
+        if len(data):
+            start = pieces(data, offsets)
+            size = np.diff(np.r_[start, len(data)])
+            powers = np.cumprod(np.full(int(size.max()), GOLDEN | U64(1), U64))
+            hashes = mix(np.add.reduceat(BYTE_CODES[data] * powers[places(np.zeros(len(size), np.int64), size)], start)
+                         + size.astype(U64))
+            distinct, first = np.unique(hashes, return_index=True)
+            at = np.searchsorted(self.hashes, distinct)
+            new = first[np.r_[self.hashes, U64(0)][at] != distinct]
+            if len(new):
+                self._learn(hashes[new], data, start[new], size[new])
+            where = self.where[np.searchsorted(self.hashes, hashes)]
+            if not (np.array_equal(where[:, 3], size) and np.array_equal(self.data[places(where[:, 2], size)], data)):
+                # Two pieces share a hash: encode these texts whole.
+                ids = [e.ids for e in self.tokenizer.encode_batch_fast(
+                    texts.fill_null("").to_pylist(), add_special_tokens=False)]
+                count = np.array([len(i) for i in ids], np.int64)
+                found = np.fromiter(chain.from_iterable(ids), np.int32, int(count.sum()))
+            else:
+                found = self.ids[places(where[:, 0], where[:, 1])]
+                np.add.at(count, np.searchsorted(offsets, start, "right") - 1, where[:, 1])
+        return np.insert(found, np.cumsum(count), END), count + 1
 
 
 def compress(ids: np.ndarray, rounds: int = 8, least: int = 24) -> tuple[np.ndarray, np.ndarray]:
@@ -63,9 +125,15 @@ def compress(ids: np.ndarray, rounds: int = 8, least: int = 24) -> tuple[np.ndar
 
     Each round replaces all pairs that occur ``least`` times or more, the
     leftmost first where two overlap, and the next round pairs the new symbols.
+    It ends when a round saves less than a fiftieth.
     """
-    symbols, rules = ids.astype(np.int64), np.zeros((0, 2), np.int64)
+    symbols, rules, before = ids.astype(np.int64), np.zeros((0, 2), np.int64), np.inf
     for _ in range(rounds):
+        # A rule is stored with both of its symbols and its length.
+        size = len(symbols) + 3 * len(rules)
+        if size > 0.98 * before:
+            break
+        before = size
         if len(symbols) < 2:
             break
         pairs = symbols[:-1] << 32 | symbols[1:]
@@ -127,17 +195,17 @@ def unpack(shard: bytes, start: int = 0, stop: int | None = None) -> np.ndarray:
 def write_shards(docs: DataFrame, tokenizer_file: str, path: str) -> None:
     """Encode documents in ascending ``doc_id`` order and store them as shards at ``path``."""
     with open(tokenizer_file, encoding="utf-8") as f:
-        encoder = docs.sparkSession.sparkContext.broadcast(WordEncoder(f.read()))
+        encoder = docs.sparkSession.sparkContext.broadcast(PieceEncoder(f.read()))
 
     def work(batches):
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in slices(batch, "text", SHARD_BYTES):
-                ids = encoder.value.encode(part.column("text").to_pylist())
+                ids, sizes = encoder.value.encode(part.column("text"))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([number]), pa.array([part.column("doc_id").to_pylist()], pa.list_(pa.int64())),
-                     pa.array([[len(i) for i in ids]], pa.list_(pa.int64())),
-                     pa.array([pack(np.concatenate(ids))], pa.binary())], ["shard", "doc_ids", "sizes", "payload"])
+                     pa.array([sizes.tolist()], pa.list_(pa.int64())),
+                     pa.array([pack(ids)], pa.binary())], ["shard", "doc_ids", "sizes", "payload"])
                 number += 1
     (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id")
      .sortWithinPartitions("doc_id")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from moneytrail.llm import benchmark_leaks, language_id, page_text
+from moneytrail.llm import benchmark_leaks, language_id, page_text, token_shards
 
 STORY = "The end of the story is that it was in the house and on the roof for all to see."
 
@@ -83,3 +86,16 @@ def test_pipeline_keeps_columns_with_clashing_names(spark, tmp_path):
     cut = {r["doc_id"]: r for r in stage.collect()}
     assert stage.columns[-3:] == ["n_removed", "kept_text", "score"] and cut[9]["n_removed"] == 9
     assert len(cut[5]["text"]) == cut[5]["n_chars"] < 20 and cut[2]["text"] in (None, "")
+
+
+def test_ids_of_odd_white_space_and_special_tokens_equal_the_library():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    draw, parts = random.Random(1), [" ", " ", "\n", "\t", "a", "B", "'s", "1", ".", "é", "’", "語", "\u3000", "\xa0", "\x85",
+                                     "\r", "<|endoftext|>"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(3000)] + [None, "", "a " * 50_000]
+    ids, counts = token_shards.PieceEncoder(definition).encode(pa.array(texts))
+    library = Tokenizer.from_str(definition)
+    expected = [[*library.encode(t or "", add_special_tokens=False).ids, 0] for t in texts]
+    assert counts.tolist() == list(map(len, expected))
+    assert np.array_equal(ids, np.concatenate(expected))
