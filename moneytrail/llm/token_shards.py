@@ -8,6 +8,7 @@ with it, so any stretch of ids can be decoded without the rest.
 
 from __future__ import annotations
 
+import os
 import uuid
 import zlib
 from itertools import chain
@@ -63,6 +64,8 @@ class PieceEncoder:
     """
 
     def __init__(self, definition: str):
+        # Spark's tasks fill the cores already; threads of the tokenizer would only wait for each other.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.definition, self.tokenizer = definition, Tokenizer.from_str(definition)
         self._forget()
 
@@ -102,12 +105,13 @@ class PieceEncoder:
             powers = np.cumprod(np.full(int(size.max()), GOLDEN | U64(1), U64))
             hashes = mix(np.add.reduceat(BYTE_CODES[data] * powers[places(np.zeros(len(size), np.int64), size)], start)
                          + size.astype(U64))
-            distinct, first = np.unique(hashes, return_index=True)
-            at = np.searchsorted(self.hashes, distinct)
-            new = first[np.r_[self.hashes, U64(0)][at] != distinct]
-            if len(new):
+            at = np.searchsorted(self.hashes, hashes)
+            unknown = np.flatnonzero(np.r_[self.hashes, U64(0)][at] != hashes)
+            if len(unknown):
+                new = unknown[np.unique(hashes[unknown], return_index=True)[1]]
                 self._learn(hashes[new], data, start[new], size[new])
-            where = self.where[np.searchsorted(self.hashes, hashes)]
+                at = np.searchsorted(self.hashes, hashes)
+            where = self.where[at]
             if not (np.array_equal(where[:, 3], size) and np.array_equal(self.data[places(where[:, 2], size)], data)):
                 # Two pieces share a hash: encode these texts whole.
                 ids = [e.ids for e in self.tokenizer.encode_batch_fast(
