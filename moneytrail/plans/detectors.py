@@ -17,6 +17,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from moneytrail.operators.cycles import ranked_edges, rising_cycles
 from moneytrail.operators.timejoin import (
     bucketed_pairs,
     epoch_seconds,
@@ -84,32 +85,19 @@ def gather_scatter_hubs(tx: DataFrame, window: str = "1 day", min_in: int = 3,
         F.col("recipient_count").cast("long"))
 
 
+def timed_edges(tx: DataFrame) -> DataFrame:
+    """Non-self transfers as edges between accounts, with their time in seconds."""
+    return tx.where(non_self()).select(
+        F.col("transaction_id").alias("id"), F.col("source_account").alias("src"),
+        F.col("dest_account").alias("dst"), epoch_seconds(F.col("timestamp")).alias("sec"))
+
+
 def cycles(tx: DataFrame, within: str = "24 hours") -> DataFrame:
     """a->b->c->a over three different accounts, times strictly rising, within the span."""
-    span = interval_seconds(within)
-    edges = tx.where(non_self()).select("transaction_id", "source_account", "dest_account",
-                                      "timestamp")
-
-    def side(prefix: str) -> DataFrame:
-        return edges.select(*[F.col(c).alias(f"{prefix}_{c}") for c in edges.columns])
-
-    t1, t2, t3 = side("t1"), side("t2"), side("t3")
-    # t1: a->b, t2: b->c with 0 < t2 - t1 <= span and c != a.
-    two = bucketed_pairs(t1, t2, [("t1_dest_account", "t2_source_account")],
-                         "t1_timestamp", "t2_timestamp", span)
-    two = two.where(F.col("t2_dest_account") != F.col("t1_source_account"))
-    # t3: c->a with t2 < t3 and t3 - t1 <= span; bucket on t1's time.
-    three = bucketed_pairs(two, t3, [("t2_dest_account", "t3_source_account"),
-                                     ("t1_source_account", "t3_dest_account")],
-                           "t1_timestamp", "t3_timestamp", span)
-    three = three.where(F.col("t3_timestamp") > F.col("t2_timestamp"))
-    return three.select(
-        F.col("t1_transaction_id").alias("first_id"),
-        F.col("t2_transaction_id").alias("second_id"),
-        F.col("t3_transaction_id").alias("third_id"),
-        F.col("t1_source_account").alias("account_a"),
-        F.col("t1_dest_account").alias("account_b"),
-        F.col("t2_dest_account").alias("account_c"))
+    found = rising_cycles(ranked_edges(timed_edges(tx)), 3, interval_seconds(within))
+    return found.select(*[F.col("steps")[i][field].alias(name) for field, names in (
+        ("id", ("first_id", "second_id", "third_id")), ("src", ("account_a", "account_b", "account_c")))
+        for i, name in enumerate(names)])
 
 
 def structuring(tx: DataFrame, threshold: int = 10000, window: str = "1 day",
