@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 # A prose line ends in one of these, perhaps followed by closing quotes or brackets.
-SENTENCE_END = ".!?:;…。！？"
+SENTENCE_END = ".!?:;…。！？｡؟۔।॥։።។။"
 CLOSERS = "\"'”’»)]"
 # Items of a menu or a trail of links are set apart by these.
 LINK_SEPARATORS = (" | ", " > ", " › ", " » ", " · ", " • ")
@@ -40,21 +40,24 @@ def count_of(text: Column, parts: Iterable[str]) -> Column:
 
 def line_passes(line: Column, symbols: Column, separators: Column, phrases: Column,
                 nav_chars: int = 80, separator_share: float = 0.02,
-                symbol_share: float = 0.1) -> Column:
+                symbol_share: float = 0.1, phrase_share: float = 0.2) -> Column:
     """True for a line of text that no rule removes.
 
     ``symbols``, ``separators``, ``phrases``: whether the document holds any
     symbol, link separator or boilerplate phrase, so that most lines skip
     those rules. ``nav_chars``: a line under this length may be a menu entry.
     ``separator_share``, ``symbol_share``: most link separators and symbols a
-    prose line may hold, as shares of its length.
+    prose line may hold, as shares of its length. ``phrase_share``: boilerplate
+    phrases condemn a line from this share of its length on, so that prose may
+    speak of cookies or of copyright.
     """
     end = F.right(F.rtrim(line, F.lit(SPACES + CLOSERS)), F.lit(1))
     length = F.octet_length(line)
     entry = (length < nav_chars) & F.ltrim(line).rlike(NAVIGATION_START)
     return (end.isin(list(SENTENCE_END)) & ~entry
             & (~separators | (count_of(line, LINK_SEPARATORS) <= separator_share * length))
-            & (~phrases | ~has_boilerplate(F.lower(line)))
+            & (~phrases | ~has_boilerplate(F.lower(line))
+               | (boilerplate_bytes(F.lower(line)) < phrase_share * length))
             & (~symbols | (count_of(line, SYMBOLS) <= symbol_share * length)))
 
 
@@ -63,6 +66,12 @@ def has_boilerplate(text: Column) -> Column:
     return reduce(or_, [text.contains(phrase) for phrase in BOILERPLATE])
 
 
+def boilerplate_bytes(text: Column) -> Column:
+    """Bytes of a lower-case text that boilerplate phrases make up."""
+    return sum(F.octet_length(text) - F.octet_length(F.replace(text, F.lit(phrase), F.lit("")))
+               for phrase in BOILERPLATE)
+
+
 def repeated_window_words(windows: Column, block: Column) -> Column:
     """Words covered by three-word windows that occur twice or more.
 

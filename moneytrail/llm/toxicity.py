@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 from moneytrail.llm.text_arrays import LOWER, U64, map_slices, slices, text_bytes, words
 
 # Neutral names of groups that are exchanged for one another in training.
-IDENTITY_TERMS = ("women", "men", "muslims", "christians", "jews", "hindus", "immigrants", "gays",
-                  "lesbians", "blacks", "whites", "asians", "europeans", "africans", "disabled", "elderly")
+IDENTITY_TERMS = (
+    "woman", "women", "man", "men", "muslim", "muslims", "christian", "christians", "jew", "jews", "jewish",
+    "hindu", "hindus", "immigrant", "immigrants", "refugee", "refugees", "gay", "gays", "lesbian", "lesbians",
+    "transgender", "blacks", "whites", "asian", "asians", "european", "europeans", "african", "africans",
+    "disabled", "elderly")
 # Letters and bytes of non-ASCII characters make up words here.
 NOT_LETTER = np.ones(256, bool)
 NOT_LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = False
@@ -59,7 +62,7 @@ class ToxicityModel:
 
 
 def fit(texts: Sequence[str], toxic: Sequence[int], identity_terms: Sequence[str] = IDENTITY_TERMS,
-        penalty: float = 1.0, shrink: float = 2e-3, steps: int = 200, least_docs: int = 3) -> ToxicityModel:
+        penalty: float = 1.0, shrink: float = 2e-4, steps: int = 200, least_docs: int = 3) -> ToxicityModel:
     """Train the model by proximal gradient descent.
 
     ``penalty`` weighs the squared difference between the score of a text and
@@ -87,6 +90,10 @@ def fit(texts: Sequence[str], toxic: Sequence[int], identity_terms: Sequence[str
     n, width = len(y), len(vocabulary)
     balance = np.where(y == 1, 0.5 / y.sum(), 0.5 / (n - y.sum()))
     weights, bias = np.zeros(width), 0.0
+    # Words whose share of toxic texts could be chance are pulled to zero harder.
+    toxic_docs, clean_docs = np.bincount(column, y[doc], width) + 1, np.bincount(column, 1 - y[doc], width) + 1
+    odds = np.log(toxic_docs / (y.sum() + 1)) - np.log(clean_docs / (n - y.sum() + 1))
+    shrink = shrink * np.minimum((1 / toxic_docs + 1 / clean_docs) * (4 / np.maximum(np.abs(odds), 1e-3)) ** 2, 1e3)
     size = np.bincount(column, balance[doc], width)
     rate = 2.0 / np.sqrt(size + 1e-3)  # larger steps for rarer words
     squares = np.full(width, 1e-6)

@@ -65,6 +65,14 @@ def test_line_counts_and_rules(spark, docs, texts):
     assert not cleaned[2]["kept"]
 
 
+def test_prose_of_other_scripts_and_about_cookies_stays(spark):
+    lines = {"यह एक साधारण वाक्य है।": True, "هل هذا سؤال عادي؟": True,
+             "She baked a cookie for every child who came to the party.": True,
+             "We use cookies. Read our privacy policy.": False, "Copyright Example Ltd. All rights reserved.": False}
+    page = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
+    assert rows(line_cleaning.clean_lines(page))[1]["clean_text"].split("\n") == [x for x, good in lines.items() if good]
+
+
 def test_near_duplicate_components(docs, texts):
     found = rows(near_duplicates.group_near_duplicates(docs))
     sets = []
@@ -174,6 +182,16 @@ def test_toxicity_ignores_neutral_mentions():
     assert gap[50.0] < 0.5 * gap[0.0]
 
 
+def test_toxicity_learns_rare_insults():
+    # Made-up insults, three of thirty in each toxic text, among words that tell nothing.
+    draw = random.Random(2)
+    insults = [f"insult{chr(97 + k // 6)}{chr(97 + k % 6)}" for k in range(30)]
+    make = lambda k: f"{prose(k, 40)} {' '.join(draw.sample(insults, 3)) if k % 8 == 0 else ''}"
+    model = toxicity.fit([make(k) for k in range(1600)], [int(k % 8 == 0) for k in range(1600)])
+    score = model.score(pa.array([make(k) for k in range(1600, 2400)]))
+    assert all((x >= 0.5) == (k % 8 == 0) for k, x in enumerate(score))
+
+
 def test_language_network_learns_and_backpropagates():
     model = language_id.LanguageModel(["a", "b"], hidden=3)
     model.p = {k: v.astype(np.float64) for k, v in model.p.items()}
