@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
 
 from moneytrail.plans import detectors as D
+from moneytrail.plans import maintenance as M
 from moneytrail.plans import reports as R
 from moneytrail.plans import views as V
 
@@ -85,3 +87,32 @@ def test_detectors(ledger):
 def test_odd_hours_wrap_past_midnight(ledger):
     got = sorted(r[0] for r in D.odd_hours(ledger.financial_transaction, 23, 1).collect())
     assert got == [1, 2, 6, 7]
+
+
+def test_lookup_reads_one_account_from_the_stored_layout(spark, ledger, tmp_path):
+    path = str(tmp_path / "layout")
+    M.write_lookup_layout(ledger.financial_transaction, path)
+    found = lambda *args: sorted(r["transaction_id"] for r in M.lookup(spark, path, *args).collect())
+    # Both ends belong to the range, and a transfer to oneself comes once.
+    assert found("A1", "2022-09-02 23:59:00", "2022-09-08 23:59:00") == [1, 2, 4, 5]
+    assert found("A1", "2022-09-03 00:00:00", "2022-09-09 00:00:00") == [2, 4, 5, 7]
+    assert found("A9", "2022-09-01 00:00:00", "2022-09-30 00:00:00") == []
+
+
+def test_pattern_labels_by_mode(ledger):
+    labels = {mode: dict(tuple(r) for r in M.label_patterns(
+        ledger.financial_transaction, ledger.transaction_pattern, mode).collect()) for mode in M.LABEL_MODES}
+    assert labels["linked"] == {1: None, 2: 18, 3: 18, 4: 18, 5: 12, 6: None, 7: None}
+    assert all(11 <= labels["all"][k] <= 18 for k in range(1, 8))
+    assert labels["flag"] == {k: v if k in (2, 3, 4, 5) else None for k, v in labels["all"].items()}
+
+
+def test_audit_counts_planted_violations(spark, ledger):
+    tx = ledger.financial_transaction
+    damaged = replace(ledger, financial_transaction=tx.unionByName(tx.where("transaction_id = 7")))
+    banks = spark.createDataFrame([("001",), ("002",)], "bank_id string")
+    accounts = spark.createDataFrame(
+        [("A1", "001"), ("A1", "001"), ("A2", "002"), ("A3", "003"), ("A4", "009")], "account_id string, bank_id string")
+    found = {name: n for name, n in M.integrity_audit(damaged, banks, accounts).collect() if n}
+    assert found == {"transaction_pk": 1, "master_account_repeat": 1, "master_bank_fk": 2,
+                     "tx_account_unknown": 1, "tx_bank_unknown": 2}
