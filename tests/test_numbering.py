@@ -7,6 +7,10 @@ import random
 from pyspark.sql import functions as F
 
 from moneytrail.operators.numbering import number_rows, running_max
+from moneytrail.plans import ingest as I
+from moneytrail.plans import ledger as L
+from moneytrail.plans.maintenance import parsed_schema
+from moneytrail.sources.tables import FEED_SCHEMA
 
 
 def test_number_rows_dense_in_order_for_any_split(spark):
@@ -30,3 +34,22 @@ def test_running_max_forward_fills_markers(spark):
     for r in out.collect():
         want = (r.n // 17) * 17 if r.g == "a" and r.n >= 17 else None
         assert r.m_so_far == want
+
+
+def test_lines_are_numbered_where_they_are_deduplicated(spark):
+    """Ids skip copies and rejected lines over several chunks, and no join shuffles the transactions again."""
+    lines = [(f, n) for f in ("b.csv", "a.csv") for n in range(2, 2 * I.CHUNK_LINES + 50, 3)]
+    # Made-up feed lines; every seventh has no readable time.
+    rows = [(f, n, "2022/09/01 10:00" if n % 7 else "none", "1", "A", "2", "B", "5.00", "Euro", "5.00", "Euro", "Wire",
+             "0", None) for f, n in lines]
+    feed = spark.createDataFrame(rows + rows[::5], FEED_SCHEMA).repartition(6)
+    accepted = I.normalize(I.placed_lines(feed))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tx, _, source = L.build_transactions(accepted, spark.createDataFrame([], parsed_schema()), start=10)
+        assert "SortMergeJoin [transaction_id" not in tx._jdf.queryExecution().executedPlan().toString()
+        got = sorted((r.feed_file, r.line_no, r.transaction_id) for r in source.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert got == [(f, n, i) for i, (f, n) in enumerate(sorted(x for x in lines if x[1] % 7), 10)]
