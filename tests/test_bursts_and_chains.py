@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from moneytrail.plans.bursts import rolling_burst_alerts
+from moneytrail.plans.bursts import busy_legs, rolling_burst_alerts
 from moneytrail.plans.detectors import rapid_movement
 from moneytrail.plans.ledger import TRANSACTION_SCHEMA
 from moneytrail.plans.network import layering_chains
@@ -35,6 +35,14 @@ def test_fan_out_across_midnight(spark):
     assert alerts(spark, [*five[:4], (29, "A", "R0", "20000"), (30, "A", "A", "20000")]) == set()
 
 
+def test_quiet_accounts_are_left_out_early(spark):
+    """Three transfers over midnight stay, three with a day between them go."""
+    sends = [(23, "A", "R1", "5"), (24, "A", "R2", "5"), (47, "A", "R3", "5"),
+             (0, "B", "R4", "5"), (48, "B", "R5", "5"), (96, "B", "R6", "5")]
+    legs = busy_legs(ledger_rows(spark, sends), 86400, 3, 3).collect()
+    assert sorted((r.sends, r.account_id, r.partner) for r in legs) == [(True, "A", f"R{k}") for k in (1, 2, 3)]
+
+
 def test_episodes_join_bursts_less_than_a_day_apart(spark):
     def burst(hour):
         return [(hour, "A", f"R{k}", "20000") for k in range(6)]
