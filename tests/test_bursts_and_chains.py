@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from moneytrail.operators.timejoin import bucketed_pairs, either
 from moneytrail.plans.bursts import busy_legs, rolling_burst_alerts
 from moneytrail.plans.detectors import rapid_movement
 from moneytrail.plans.ledger import TRANSACTION_SCHEMA
@@ -67,6 +70,15 @@ def test_rapid_movement_at_the_limits_of_share_and_time(spark):
     assert {(r[0], r[1]) for r in rapid_movement(tx).collect()} == {(1, 2), (1, 6), (8, 9)}
 
 
+def test_pairs_meet_once_with_few_copies(spark):
+    """Every pair within six hours is found once, though most receipts go to one time bucket only."""
+    hours = spark.range(100).selectExpr("id AS h", "'A' AS k", "timestamp_ntz'2022-09-01' + make_dt_interval(0, id) AS t")
+    pairs = bucketed_pairs(hours.toDF("a", "ka", "ta"), hours.toDF("b", "kb", "tb"), [("ka", "kb")], "ta", "tb", 6 * 3600)
+    assert sorted((r.a, r.b) for r in pairs.collect()) == [(a, b) for a in range(100) for b in range(a + 1, min(a + 7, 100))]
+    buckets = hours.select(either(F.floor(F.col("h") / 12), F.floor((F.col("h") + 6) / 12)))
+    assert buckets.count() < 1.6 * hours.count()
+
+
 def test_chains_branch_merge_and_return(spark):
     names = "ABCDEFGHIJKL"
     long = [(k, names[k % 12], names[(k + 1) % 12], "500.00") for k in range(20)]
