@@ -2,10 +2,10 @@
 
 Joining transfers on an account alone pairs every transfer into a busy
 account with every transfer out of it. When the pair must also be close in
-time (``0 < t2 - t1 <= span``), both sides are cut into time buckets twice as
+time (``0 < t2 - t1 <= span``), both sides are cut into time buckets four times as
 wide as the span: the later side keeps its own bucket and the earlier side is
 copied into the next one only where the span reaches it. The equi-join on
-(key, bucket) then only meets transfers at most three spans apart, and an exact
+(key, bucket) then only meets transfers at most five spans apart, and an exact
 filter keeps the true pairs. Each true pair meets exactly once.
 """
 
@@ -53,7 +53,7 @@ def bucketed_pairs(earlier: DataFrame, later: DataFrame, keys: Sequence[tuple[st
     """
     e_sec = epoch_seconds(F.col(earlier_time))
     l_sec = epoch_seconds(F.col(later_time))
-    width = 2 * span_seconds
+    width = 4 * span_seconds
     e = earlier.withColumn("_e_sec", e_sec).withColumn("_bucket", either(
         F.floor(F.col("_e_sec") / width), F.floor((F.col("_e_sec") + span_seconds) / width)))
     lt = later.withColumn("_l_sec", l_sec).withColumn(

@@ -179,7 +179,7 @@ def unusual_exchange_rates(ledger: Ledger, tolerance_pct: int = 20) -> DataFrame
 def rapid_movement(tx: DataFrame, within: str = "6 hours", min_pct: int = 80) -> DataFrame:
     """Money passed on (80-100% of it, same currency) soon after it arrived.
 
-    Amounts are cut into bands twice as wide as the least share on a log scale,
+    Amounts are cut into bands four times as wide as the least share on a log scale,
     so a receipt only meets payments of its own band and, where the share
     reaches it, the next lower one.
     """
@@ -191,7 +191,7 @@ def rapid_movement(tx: DataFrame, within: str = "6 hours", min_pct: int = 80) ->
     def band(amount: str, less: float = 0.0) -> F.Column:
         """Band of an amount above 0, or of one lower on the log scale; payments of nothing have their own."""
         value = F.col(amount).cast("double")
-        return F.when(value > 0, F.floor((F.log(value) - less) / (2 * width))).otherwise(F.lit(-1_000_000))
+        return F.when(value > 0, F.floor((F.log(value) - less) / (4 * width))).otherwise(F.lit(-1_000_000))
     ins = base.select(F.col("transaction_id").alias("in_transaction_id"),
                       F.col("dest_account").alias("i_account"),
                       F.col("currency_received").alias("i_currency"),
