@@ -135,3 +135,12 @@ def test_marker_is_replaced_whole(spark, tmp_path):
         write_marker(spark, path, text)
         assert read_marker(spark, path) == text
     assert [p.name for p in tmp_path.iterdir() if not p.name.startswith(".")] == ["CURRENT"]
+
+
+def test_only_lines_of_files_that_come_again_are_compared(spark):
+    stored = spark.createDataFrame([("a.csv", 2), ("a.csv", 3), ("b.csv", 2)], "feed_file string, line_no bigint")
+    files = stored.select("feed_file")
+    fresh = stored.where("feed_file = 'b.csv'").selectExpr("'c.csv' AS feed_file", "line_no")
+    assert M.new_lines(fresh, stored, files) is fresh
+    again = spark.createDataFrame([("a.csv", 3), ("a.csv", 4), ("c.csv", 2)], stored.schema)
+    assert sorted(map(tuple, M.new_lines(again, stored, files).collect())) == [("a.csv", 4), ("c.csv", 2)]
