@@ -9,34 +9,50 @@ from moneytrail.operators.timejoin import window_start
 from moneytrail.plans.detectors import non_self
 
 
+def sender_pairs(paid: DataFrame, min_common: int) -> DataFrame:
+    """Pairs of senders that may have ``min_common`` recipients in common in a window.
+
+    Two such senders still share a recipient after each drops its
+    ``min_common - 1`` most popular ones. So only the others are joined, and a
+    merchant whom everybody pays brings hardly any pairs together. ``few`` is
+    the sender with fewer recipients in the window, ``many`` the other one.
+    """
+    senders = F.count(F.lit(1)).over(Window.partitionBy("window_start", "dest_account"))
+    sender = Window.partitionBy("window_start", "source_account")
+    rank = F.row_number().over(sender.orderBy(F.desc("senders"), "dest_account"))
+    # Recipients with one sender join nobody, but count among those that a sender keeps.
+    rare = (paid.withColumn("senders", senders)
+            .select("window_start", "source_account", "dest_account", "senders", rank.alias("_rank"),
+                    F.count(F.lit(1)).over(sender).alias("_recipients"))
+            .where((F.col("_rank") >= min_common) & (F.col("senders") > 1)))
+
+    def side(name: str) -> DataFrame:
+        return rare.select("window_start", "dest_account", F.col("source_account").alias(name),
+                           F.struct("_recipients", "source_account").alias(f"_{name}"))
+    return (side("few").join(side("many"), ["window_start", "dest_account"])
+            .where("_few < _many").select("window_start", "few", "many").distinct())
+
+
 def coordinated_senders(tx: DataFrame, window: str = "1 day", min_common: int = 2) -> DataFrame:
     """Pairs of senders with at least ``min_common`` recipients in common in a window.
 
-    Two such senders still share a recipient after each drops its
-    ``min_common - 1`` most popular ones. So only the others are joined to find
-    candidates, and a merchant whom everybody pays brings hardly any pairs
-    together. Candidates are then compared on all their recipients.
+    Candidate pairs are compared on all recipients of the sender who has fewer
+    of them, so a sender who pays thousands a day isn't listed for each partner.
     """
     paid = (tx.where(non_self()).withColumn("window_start", window_start(F.col("timestamp"), window))
             .groupBy("window_start", "source_account", "dest_account").agg(F.count(F.lit(1)).alias("n")))
-    popular = paid.groupBy("window_start", "dest_account").agg(F.count(F.lit(1)).alias("senders"))
-    rank = F.row_number().over(Window.partitionBy("window_start", "source_account")
-                               .orderBy(F.desc("senders"), "dest_account"))
-    # Recipients with one sender join nobody, but count among those that a sender keeps.
-    rare = (paid.join(popular, ["window_start", "dest_account"]).withColumn("_rank", rank)
-            .where((F.col("_rank") >= min_common) & (F.col("senders") > 1)))
 
-    def side(df: DataFrame, name: str, *more: str) -> DataFrame:
-        return df.select("window_start", F.col("source_account").alias(f"account_{name}"), "dest_account",
-                         *[F.col(c).alias(f"{c}_{name}") for c in more])
-    pairs = (side(rare, "a").join(side(rare, "b"), ["window_start", "dest_account"])
-             .where("account_a < account_b").select("window_start", "account_a", "account_b").distinct())
-    common = (pairs.join(side(paid, "a", "n"), ["window_start", "account_a"])
-              .join(side(paid, "b", "n"), ["window_start", "account_b", "dest_account"])
-              .groupBy("account_a", "account_b", "window_start")
+    def side(name: str) -> DataFrame:
+        return paid.select("window_start", F.col("source_account").alias(name), "dest_account",
+                           F.col("n").alias(f"n_{name}"))
+    common = (sender_pairs(paid, min_common).join(side("few"), ["window_start", "few"])
+              .join(side("many"), ["window_start", "many", "dest_account"])
+              .groupBy("few", "many", "window_start")
               .agg(F.count(F.lit(1)).alias("common_recipients"),
-                   F.sum(F.col("n_a") + F.col("n_b")).alias("transfer_count")))
-    return common.where(F.col("common_recipients") >= min_common)
+                   F.sum(F.col("n_few") + F.col("n_many")).alias("transfer_count")))
+    return common.where(F.col("common_recipients") >= min_common).select(
+        F.least("few", "many").alias("account_a"), F.greatest("few", "many").alias("account_b"),
+        "window_start", "common_recipients", "transfer_count")
 
 
 # DuckDB statement of the same result, over the ledger definitions: all pairs of each recipient's senders.

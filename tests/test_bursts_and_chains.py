@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from moneytrail.operators.timejoin import bucketed_pairs, either
 from moneytrail.plans.bursts import busy_legs, rolling_burst_alerts
+from moneytrail.plans.coordination import coordinated_senders, sender_pairs
 from moneytrail.plans.detectors import dormancy, rapid_movement
 from moneytrail.plans.ledger import TRANSACTION_SCHEMA
 from moneytrail.plans.network import layering_chains
@@ -99,3 +100,14 @@ def test_dormancy_looks_again_only_at_senders_that_woke(spark):
     assert found._jdf.queryExecution().sparkPlan().toString().count("BroadcastHashJoin") == 2
     short = dormancy(tx, gap="1 hour", burst="12 days", min_count=2)
     assert {(r.transaction_id, r.burst_count) for r in short.collect()} == {(2, 3), (3, 3), (6, 3), (7, 2), (8, 2), (10, 3), (11, 3)}
+
+
+def test_busy_senders_are_compared_by_their_partners_recipients(spark):
+    """A pays twenty accounts, two of them also paid by B and by C; the pairs list those of B and C."""
+    shared = [(h, who, to, "5") for h, who in ((1, "B"), (2, "C")) for to in ("R1", "R2")]
+    transfers = [(3, "A", f"R{k}", "5") for k in range(20)] + shared + [(4, "B", "R1", "5")]
+    tx = ledger_rows(spark, transfers)
+    paid = tx.groupBy(F.lit(START).alias("window_start"), "source_account", "dest_account").count()
+    assert sorted((r.few, r.many) for r in sender_pairs(paid, 2).collect()) == [("B", "A"), ("B", "C"), ("C", "A")]
+    found = {(r.account_a, r.account_b, r.common_recipients, r.transfer_count) for r in coordinated_senders(tx).collect()}
+    assert found == {("A", "B", 2, 5), ("A", "C", 2, 4), ("B", "C", 2, 5)}
